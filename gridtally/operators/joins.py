@@ -1,0 +1,52 @@
+"""Joins against dimension tables whose size is checked before broadcasting.
+
+A dimension is broadcast only after a bounded count shows it holds at most
+``max_rows`` rows. Beyond that the join is a shuffle join, and keys that
+carry a large share of the fact rows are split off and joined against a
+broadcast of just their own dimension rows, so one hot site never lands in a
+single task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows that may be shipped to every task (about 100 bytes each).
+DEFAULT_BROADCAST_ROWS = 200_000
+# Fraction of fact rows above which a key is handled as hot in a shuffle join.
+HOT_KEY_FRACTION = 0.001
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint only if its size is proven small."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str],
+                   how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   hot_fraction: float = HOT_KEY_FRACTION) -> DataFrame:
+    """Join a fact table to a dimension keyed uniquely by ``on``.
+
+    Small dimension: broadcast hash join, no shuffle of the fact rows.
+    Large dimension: hot keys (more than ``hot_fraction`` of fact rows, so at
+    most ``1 / hot_fraction`` of them) join against a broadcast of their own
+    dimension rows; all other keys use a shuffle join.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), keys, how)
+    counts = fact.groupBy(*keys).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    threshold = max(int(total * hot_fraction), 1)
+    hot = counts.where(F.col("count") > threshold).select(*keys)
+    hot_dim = F.broadcast(dim.join(F.broadcast(hot), keys, "left_semi"))
+    hot_fact = fact.join(F.broadcast(hot), keys, "left_semi")
+    cold_fact = fact.join(F.broadcast(hot), keys, "left_anti")
+    return (hot_fact.join(hot_dim, keys, how)
+            .unionByName(cold_fact.join(dim, keys, how)))
