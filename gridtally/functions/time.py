@@ -8,7 +8,7 @@ hour is absent, just as a household's bill shows them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -18,17 +18,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def active_session_zone() -> str | None:
+    session = SparkSession.getActiveSession()
+    return session.conf.get("spark.sql.session.timeZone") if session else None
+
+
 def parse_reading_time(c, fmt: str = READING_TIME_FORMAT) -> Column:
     """Parse an inverter ``timeStr`` to ``timestamp_ntz``; NULL when invalid.
 
     ``try_to_timestamp`` is the strict validity test (wrong shape, impossible
-    dates and trailing text all give NULL). The value itself comes from
-    ``to_timestamp_ntz``, which does not depend on the session zone; it only
-    runs on strings that passed the test, so it never raises.
+    dates and trailing text all give NULL). In a UTC session its result cast
+    to ``timestamp_ntz`` is the wall clock itself (UTC has no gaps), so one
+    parse suffices. In other session zones the value comes from
+    ``to_timestamp_ntz``, which only runs on strings that passed the test.
     """
     s = _col(c)
-    valid = F.try_to_timestamp(s, F.lit(fmt)).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(s, F.lit(fmt)))
+    parsed = F.try_to_timestamp(s, F.lit(fmt))
+    if active_session_zone() == "UTC":
+        return parsed.cast("timestamp_ntz")
+    return F.when(parsed.isNotNull(), F.to_timestamp_ntz(s, F.lit(fmt)))
 
 
 def slot_label(instant, zone, session_zone: str = "UTC") -> Column:
@@ -38,6 +46,10 @@ def slot_label(instant, zone, session_zone: str = "UTC") -> Column:
     cast to ``timestamp_ntz`` renders the instant in that zone first.
     """
     z = F.lit(zone) if isinstance(zone, str) and "/" in zone else _col(zone)
+    if session_zone == "UTC":
+        # Shifting the instant by the zone's offset at that instant, rendered in
+        # UTC, is the local wall clock; cheaper than a general zone-to-zone conversion.
+        return F.from_utc_timestamp(_col(instant), z).cast("timestamp_ntz")
     return F.convert_timezone(F.lit(session_zone), z,
                               _col(instant).cast("timestamp_ntz"))
 

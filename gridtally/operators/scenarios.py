@@ -14,6 +14,7 @@ partitions, so the full slot table is shuffled once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,6 +138,9 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
     days = exclusion_flags(days, excluded)
     days = days.withColumn(
         "eligible", (F.col("gen") == 1) & ~F.col("excluded") & (F.col("missing") == 0))
+    # Both the top-up branch and the slot output read the site-day rows; keep
+    # them once (spilling to disk as needed) instead of rebuilding the inputs.
+    days = days.persist(StorageLevel.MEMORY_AND_DISK)
 
     # Closing charge of every eligible day and scenario (each day starts full).
     def closing(s):
@@ -152,17 +156,18 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
                     lambda s, i: s["capacity"] - F.coalesce(prev[i], s["initial"]))
         .alias("topups"))
 
-    item_type = days.schema["rows"].dataType.elementType.simpleString()
     expanded = (days.join(topups, ["site_id", "date"], "left")
                 .select("site_id", "date", "eligible", "rows",
                         F.posexplode(scen).alias("i", "s"), "topups"))
-    steps = fold_balance(F.col("rows"), net_supply, F.col("s.capacity"),
-                         F.col("s.capacity"), item_type)
+    # Fold only the balances, then pair them with the rows by position.
+    steps = fold_balance(F.col("rows"), net_supply, F.col("s.capacity"), F.col("s.capacity"))
     slots = expanded.select(
         "site_id", "date", "eligible", F.col("s.scenario").alias("scenario"),
-        F.col("topups")[F.col("i")].alias("day_topup"), F.inline(steps))
-    slots = slots.select("site_id", "date", "eligible", "scenario", "day_topup",
-                         "item.*", "balance_before", "balance_after", "residual")
+        F.col("topups")[F.col("i")].alias("day_topup"), "rows", steps.alias("steps"))
+    slots = (slots.select("site_id", "date", "eligible", "scenario", "day_topup",
+                          F.inline(F.arrays_zip("rows", "steps")))
+             .select("site_id", "date", "eligible", "scenario", "day_topup",
+                     "rows.*", "steps.*"))
 
     actual = actual_value_columns()
     elig = F.col("eligible")
