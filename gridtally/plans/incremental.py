@@ -17,6 +17,7 @@ from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
 from gridtally.session import new_run_dir
 from gridtally.sources.schemas import FINAL_COLUMNS
+from gridtally.sources.sinks import write_table
 from gridtally.sources.upsert import merge_into, read_marker, write_marker
 from gridtally.streaming import merges
 
@@ -130,8 +131,7 @@ def build_final_before(spark: SparkSession, feeds: Feeds, target: str, marker: s
     """Initial state: the final table from rows fetched before ``point``."""
     before = F.col("fetched_at") < F.lit(point)
     final = final_table(feeds, feeds.solar.where(before), feeds.meter.where(before))
-    (final.select(*FINAL_COLUMNS).repartition("month").write.mode("overwrite")
-     .partitionBy("month").parquet(target))
+    write_table(final.select(*FINAL_COLUMNS), target, ["month"])
     write_marker(spark, marker, point)
 
 

@@ -15,6 +15,7 @@ from gridtally.functions.time import month_start
 from gridtally.operators import metering, readings
 from gridtally.plans import stages
 from gridtally.sources.schemas import QUANTITIES_COLUMNS
+from gridtally.sources.sinks import cluster_for_write
 from gridtally.sources.upsert import merge_into, table_exists
 
 SLOT_KEYS = ["site_id", "date", "start_time"]
@@ -68,7 +69,8 @@ def merge_export_slots(spark: SparkSession, batch: DataFrame, sites: DataFrame,
 
 def append_raw(batch: DataFrame, path: str, part_col: str) -> None:
     """Append raw rows to an accumulating table partitioned by ``part_col``."""
-    batch.repartition(part_col).write.mode("append").partitionBy(part_col).parquet(path)
+    (cluster_for_write(batch, [part_col]).write.mode("append")
+     .partitionBy(part_col).parquet(path))
 
 
 def refresh_site_days(spark: SparkSession, solar_raw: str, meter_raw: str,
