@@ -74,6 +74,24 @@ def battery_savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings_by_month(final_rows(Feeds(spark, data_dir)))
 
 
+def monthly_savings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month change in saving per site and scenario.
+
+    Each month with eligible days is compared with the site's previous month
+    that had eligible days (``previous_month``), so a gap in the data shows
+    as a longer step rather than a false zero. A sudden change points at a
+    shift in how the household uses or exports energy.
+    """
+    monthly = savings_by_month(final_rows(Feeds(spark, data_dir)))
+    w = Window.partitionBy("site_id", "scenario").orderBy("month")
+    prev_saving = F.lag("saving_gbp").over(w)
+    return monthly.select(
+        "site_id", "scenario", "month", "eligible_days", "saving_gbp",
+        F.lag("month").over(w).alias("previous_month"),
+        prev_saving.alias("previous_saving_gbp"),
+        (F.col("saving_gbp") - prev_saving).alias("change_gbp"))
+
+
 def savings_by_site(final: DataFrame) -> DataFrame:
     """Yearly figures per site and scenario over eligible rows."""
     return (eligible_rows(final)

@@ -161,6 +161,19 @@ def test_fleet_savings_rollup(spark, folder):
     check(battery.fleet_savings_rollup(spark, data_dir(folder)), pd.concat(parts))
 
 
+def test_monthly_savings_trend(spark, folder):
+    monthly = monthly_savings(eligible_final(spark, folder))
+    parts = []
+    for _, g in monthly.groupby(["site_id", "scenario"]):
+        g = g.sort_values("month").copy()
+        g["previous_month"] = g["month"].shift(1)
+        g["previous_saving_gbp"] = g["saving_gbp"].shift(1)
+        g["change_gbp"] = g["saving_gbp"] - g["previous_saving_gbp"]
+        parts.append(g)
+    expected = pd.concat(parts) if parts else pd.DataFrame()
+    check(battery.monthly_savings_trend(spark, data_dir(folder)), expected)
+
+
 def test_topup_price_sensitivity(spark, folder):
     rows = eligible_final(spark, folder)
     parts = []
