@@ -36,6 +36,7 @@ def changes(spark, rows=TARIFFS, region="R01"):
 
 
 def sites(spark):
+    # A made-up site for the test.
     return spark.createDataFrame(
         [(1, "0", "X", "R01", "UTC", None, 4.0, True)],
         "site_id bigint, mpan string, inverter_sn string, region_code string, "

@@ -14,11 +14,13 @@ from tests.compare import diff, rows_of_spark
 
 
 def site_rows():
+    # Made-up sites for the test.
     return [(1, "0", "A", "R01", "Europe/London", None, 4.0, True),
             (2, "0", "B", "R02", "UTC", dt.date(2025, 1, 1), None, False)]
 
 
 def meter_rows(seed=3):
+    """Made-up meter downloads for the test: random values, some late or revised."""
     rnd = random.Random(seed)
     rows = []
     for site in (1, 2):

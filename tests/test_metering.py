@@ -10,6 +10,7 @@ from gridtally.sources.schemas import METER_READINGS, SITES
 
 
 def sites(spark):
+    # Made-up sites for the test.
     return spark.createDataFrame(
         [(1, "0", "A", "R01", "Europe/London", None, 4.0, True),
          (2, "0", "B", "R01", "UTC", None, 4.0, False)], SITES)

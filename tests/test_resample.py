@@ -7,6 +7,7 @@ from gridtally.operators.readings import resample_generation, valid_readings
 
 
 def run(spark, readings):
+    """Resample made-up inverter readings of one test site."""
     rows = [(1, t, e) for t, e in readings]
     raw = spark.createDataFrame(rows, "site_id bigint, timeStr string, eToday double")
     out = resample_generation(valid_readings(raw)).orderBy("start_time").collect()
