@@ -125,6 +125,10 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
     Returns the final table: the tariffed columns, ``scenario``, four actual
     money columns and ten ``hypo_*`` columns, one row per slot and scenario.
     ``hypo_*`` is NULL on days that are not eligible.
+
+    The per-site-day rows are cached (memory, then disk) because both the
+    top-up branch and the slot output read them. A long-running session that
+    evaluates many inputs can release them with ``spark.catalog.clearCache()``.
     """
     scen = scenario_literal(scenarios)
     payload = [c for c in TARIFFED_COLUMNS if c not in ("site_id", "date", "start_time")]
