@@ -18,14 +18,14 @@ from gridtally.session import new_run_dir
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     kept = exact_copies.mark_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of similar texts."""
-    first = (similar_texts.similar_texts(docs).where("doc_id <=> class_id")
-             .select(F.col("doc_id").alias("kept_id")))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = (similar_texts.similar_texts(docs).where("doc_id <=> class_id")
+            .select(F.col("doc_id").alias("kept_id")))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import exact_copies, mixing, packing, repeated_passages, similar_texts
+from gridtally.llm import (class_model, exact_copies, mixing, packing, repeated_passages, similar_texts,
+                           spot_signatures)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +20,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_file() -> str:
-    """The byte-level BPE file that documents are packed with."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level BPE that documents are packed with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,25 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in the training sequences."""
     return packing.pack_documents(_documents(spark, data_dir), tokenizer_file())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    found = spot_signatures.fingerprint_with_edits(_documents(spark, data_dir))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        F.array_join(F.col("fingerprint").cast("array<string>"), " ").alias("fingerprint"),
+        F.array_join(F.col("edited_fingerprint").cast("array<string>"), " ").alias("edited_fingerprint"),
+        "near_edited", "near_next")
+
+
+def _fold(folds: int) -> Column:
+    """A fixed split of documents by their doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class-based language model of nine tenths of them."""
+    held_out = _fold(10) == 0
+    return (class_model.score_texts(_documents(spark, data_dir), held_out)
+            .withColumn("held_out", held_out))

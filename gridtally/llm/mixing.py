@@ -104,17 +104,17 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
 
 
 def mix_sources(documents: DataFrame, weights=WEIGHTS, most_passes: int = MOST_PASSES,
-                block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+                block_words: int = BLOCK_WORDS, keep: list[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Return the documents with their sizes and targets, and the mix itself.
 
     The first frame has one row per input row: row, doc_id, source, size,
-    source_size, target. The second has one row per stretch of words that a slot
+    source_size, target, and the columns ``keep``. The second has one row per stretch of words that a slot
     takes: slot, row, start (word in the document), words. Null texts have no
     words and are never taken; a null source is a source of its own. Repeated
     rows count each; other columns are ignored.
     """
     sizes = documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", *keep,
         F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col("source"))).alias("source_key"),
         word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sizes, weights, most_passes).checkpoint()
@@ -146,7 +146,7 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most_passes: int = MOST_P
     mix = pieces.join(schedule, ["source_key", "rank"]).select(
         "slot", "row", (F.col("first") - F.col("from")).alias("start"), "words")
     about = sizes.join(targets, "source_key").select(
-        "row", "doc_id", "source", "size", "source_size", "target")
+        "row", "doc_id", "source", "size", "source_size", "target", *keep)
     return about, mix
 
 
@@ -156,3 +156,28 @@ def taken_words(documents: DataFrame, **options) -> DataFrame:
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return (about.join(taken, "row", "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0).cast("long"))).drop("row"))
+
+
+def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, with the columns of ``documents``.
+
+    A document comes out as often as the mix takes it in full, and once more,
+    with its first words joined by single spaces, where a source's share ends inside it.
+    Rows that repeat both doc_id and text are merged into one that is taken for all.
+    Documents without words are left out: they add nothing to any share.
+    """
+    # The rows travel whole in one column, so that no name of theirs can clash.
+    keyed = documents.select(F.struct("*").alias("document"), "doc_id", "source", "text",
+                             F.xxhash64("text").alias("text_hash"))
+    taken = (taken_words(keyed, keep=["text_hash"], **options).groupBy("doc_id", "text_hash")
+             .agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0"))
+    once = keyed.dropDuplicates(["doc_id", "text_hash"])
+    rest = F.col("taken") % F.col("size")
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int"))
+    return (once.join(taken, once["doc_id"].eqNullSafe(taken["doc_id"]) & (once["text_hash"] == taken["text_hash"]))
+            .withColumn("part", F.explode(F.concat(
+                F.array_repeat(F.col("size"), F.floor(F.col("taken") / F.col("size")).cast("int")),
+                F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))))
+            .select(F.col("document").withField("text", F.when(F.col("part") == F.col("size"), F.col("text"))
+                                                .otherwise(F.array_join(words, " "))).alias("document"))
+            .select("document.*"))

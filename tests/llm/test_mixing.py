@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from gridtally.llm.mixing import mix_sources, taken_words
+from gridtally.llm.mixing import mix_sources, mixed_documents, taken_words
 
 SCHEMA = "doc_id long, source string, text string, size long, slot string"
 
@@ -69,3 +69,17 @@ def test_empty_table(spark):
     assert taken_words(spark.createDataFrame([], SCHEMA)).collect() == []
     only_null = spark.createDataFrame([(1, None, None, 0, "")], SCHEMA)
     assert [(r.size, r.target, r.taken) for r in taken_words(only_null).collect()] == [(0, 0.0, 0)]
+
+
+def test_mixed_documents_hold_the_taken_words(spark):
+    data = [r for r in rows() if r[0] != 5]
+    table = spark.createDataFrame(data, SCHEMA)
+    count = lambda text: len((text or "").split())
+    mixed = mixed_documents(table, block_words=50).collect()
+    words = defaultdict(int)
+    for r in mixed:
+        assert r.text.startswith("w ") or count(r.text)
+        words[r.doc_id] += count(r.text)
+    taken = {r.doc_id: r.taken for r in taken_words(table, block_words=50).collect()}
+    assert sum(words.values()) == sum(taken.values())
+    assert mixed[0].asDict().keys() == set(table.columns)
