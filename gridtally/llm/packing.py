@@ -7,9 +7,10 @@ possible amounts of room finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,57 +21,23 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 # Pieces packed together in one task; best fit gains almost nothing beyond this.
 PIECES_PER_GROUP = 100_000
-# Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+# How the vocabulary's tokenizer splits text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
-_WIDE_SPACE = re.compile(r" \s|\s ")
-_encoders: dict[str, "Encoder"] = {}
 
+@cache
+def encoding(path: str):
+    """The byte-level BPE of a rank file (a token in base 64 and its id per line).
 
-class Encoder:
-    """Token ids of texts under a byte-level BPE file of the ``tokenizers`` library.
-
-    Such a tokenizer never joins a non-space character to a following space, so
-    a text can be cut before every single space and its parts encoded on their
-    own. Parts are words mostly, and each is encoded once and remembered. A text
-    with white space beside a space is encoded whole.
+    The end-of-text mark has the id after the last rank, also where it occurs in a text.
+    Kept per process, so that a worker reads the file once.
     """
+    from tiktoken import Encoding
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        parts = []
-        for text in texts:
-            if _WIDE_SPACE.search(text):
-                parts.append([text])
-            else:
-                first, *others = text.split(" ")
-                parts.append([first, *[" " + w for w in others]])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in parts for w in words if w not in known})
-        known.update(zip(new, self._encode(new)))
-        out = [b"".join([known[w] for w in words]) for words in parts]
-        for words in parts:
-            if len(words) == 1 and len(words[0]) > 100:
-                known.pop(words[0], None)
-        return out
-
-
-def _encoder(path: str) -> Encoder:
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -85,19 +52,16 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
     end = np.array([end_token], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        bpe = encoding(tokenizer_path)
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
-                    ids += end
-                    n = len(ids) // 4
-                    start, stop = 0, (n - 1) % sequence_tokens + 1
-                    for piece in range(-(-n // sequence_tokens)):
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-                        start, stop = stop, stop + sequence_tokens
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = bpe.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                n = len(ids) // 4
+                start, stop = 0, (n - 1) % sequence_tokens + 1
+                for piece in range(-(-n // sequence_tokens)):
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    start, stop = stop, stop + sequence_tokens
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],

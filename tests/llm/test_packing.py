@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from gridtally.llm.packing import best_fit, pack_documents
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 SCHEMA = "doc_id long, text string, length string, piece string"
 
 
@@ -33,8 +33,8 @@ def test_packed_documents_hold_all_tokens_without_gaps(spark):
              "don't stop", "<|endoftext|> a<|endoftext|>", "tab\there", "x" * 9000, "word and " * 3000, "naïve été 日本 🙂",
              "w " * 2047, "plain words here"]
     rows = [(i, t, "clash", None) for i, t in enumerate(texts)]
-    got = pack_documents(spark.createDataFrame(rows, SCHEMA), PATH, 2048).collect()
-    tokenizer = Tokenizer.from_file(PATH)
+    got = pack_documents(spark.createDataFrame(rows, SCHEMA), PATH + ".tiktoken", 2048).collect()
+    tokenizer = Tokenizer.from_file(PATH + ".json")
     pieces, places = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r.doc_id].append(r)
@@ -58,4 +58,4 @@ def test_packed_documents_hold_all_tokens_without_gaps(spark):
 
 
 def test_empty_table(spark):
-    assert pack_documents(spark.createDataFrame([], SCHEMA), PATH).collect() == []
+    assert pack_documents(spark.createDataFrame([], SCHEMA), PATH + ".tiktoken").collect() == []
