@@ -15,6 +15,13 @@ from gridtally.llm import exact_copies, jobs, mixing, packing, similar_texts
 from gridtally.session import new_run_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep documents that score below the toxicity threshold."""
+    kept = (jobs.score_toxicity(spark, docs, data_dir).where(F.col("score") < jobs.TOXIC_SCORE)
+            .select(F.col("doc_id").alias("kept_id")))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     kept = exact_copies.mark_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
@@ -43,6 +50,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact copies", drop_copies),
     ("near copies", drop_near_copies),
     ("source mix", mix_to_weights),

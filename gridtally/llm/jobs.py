@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import (class_model, exact_copies, mixing, packing, repeated_passages, similar_texts,
-                           spot_signatures)
+from gridtally.llm import (class_model, exact_copies, mixing, packing, private_data, repeated_passages,
+                           similar_texts, spot_signatures, toxicity)
+
+# Texts with at least this score count as toxic.
+TOXIC_SCORE = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,25 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(10) == 0
     return (class_model.score_texts(_documents(spark, data_dir), held_out)
             .withColumn("held_out", held_out))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labelled ones."""
+    held_out = _fold(4) == 2
+    return (score_toxicity(spark, _documents(spark, data_dir), data_dir)
+            .withColumn("held_out", held_out)
+            .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
+
+
+def score_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.score_toxicity(documents, labels, _fold(4) != 2)
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digest of the pattern spans of every document, and all its spans."""
+    found = private_data.find_private_data(_documents(spark, data_dir))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.startswith(kind + ":"))).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in private_data.KINDS],
+                        F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))

@@ -25,7 +25,8 @@ from gridtally.llm.components import connected_components
 SHINGLE_WORDS = 5
 HASHES = 64
 SMALL_BUCKET = 200
-MAX_DEPTH = 8
+# Texts that agree on one more hash than this go to the exact comparison together.
+MAX_DEPTH = 3
 # Texts compared with each other in one task; larger candidate groups are split into
 # blocks, and each pair of blocks is a task of its own.
 BLOCK_TEXTS = 256
