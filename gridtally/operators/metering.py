@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import CHANNELS, gas_m3_to_kwh
 from gridtally.functions.time import slot_label
-from gridtally.operators.joins import join_dimension
 
 
 def session_zone(df: DataFrame) -> str:
@@ -26,7 +25,7 @@ def label_meter_rows(meter: DataFrame, sites: DataFrame) -> DataFrame:
     Rows of unknown sites are dropped (inner join to ``sites``).
     """
     zones = sites.select("site_id", "source_tz")
-    labelled = join_dimension(meter, zones, "site_id", "inner")
+    labelled = meter.join(zones, "site_id", "inner")
     return (labelled
             .withColumn("slot_label", slot_label("start_time", F.col("source_tz"),
                                                  session_zone(meter)))

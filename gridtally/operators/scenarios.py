@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH, scenario_label
 from gridtally.operators.balance import fold_balance, step_after
-from gridtally.operators.joins import join_dimension
 from gridtally.sources.schemas import (
     ACTUAL_VALUE_COLUMNS,
     FINAL_COLUMNS,
@@ -77,8 +76,8 @@ def exclusion_flags(site_days: DataFrame, excluded: DataFrame) -> DataFrame:
                 .withColumn("_site_excl", F.lit(True)))
     fleet = (excluded.where(F.col("site_id").isNull())
              .select("date").distinct().withColumn("_fleet_excl", F.lit(True)))
-    flagged = join_dimension(site_days, per_site, ["site_id", "date"], "left")
-    flagged = join_dimension(flagged, fleet, "date", "left")
+    flagged = site_days.join(per_site, ["site_id", "date"], "left")
+    flagged = flagged.join(fleet, "date", "left")
     return (flagged.withColumn("excluded", F.coalesce(F.col("_site_excl"), F.lit(False))
                                | F.coalesce(F.col("_fleet_excl"), F.lit(False)))
             .drop("_site_excl", "_fleet_excl"))

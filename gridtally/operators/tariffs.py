@@ -26,7 +26,6 @@ from gridtally.functions.energy import (
     TARIFF_LABELS,
     TAX_MULTIPLIER,
 )
-from gridtally.operators.joins import fits_broadcast
 
 # Column-name prefix for each label in the rate periods table.
 LABEL_KEYS = {LABEL_IMPORT: "imp", LABEL_EXPORT: "exp", LABEL_GAS: "gas"}
@@ -83,34 +82,14 @@ def rate_periods(dim: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def _period_days(periods: DataFrame, last_day: _dt.date) -> DataFrame:
-    """Expand periods to one row per region and day up to ``last_day``."""
-    end = F.coalesce(F.date_sub("period_to", 1), F.lit(last_day))
-    return (periods.where(F.col("period_from") <= F.lit(last_day))
-            .withColumn("date", F.explode(F.sequence("period_from", end)))
-            .drop("period_from", "period_to"))
-
-
-def join_rate_periods(rows: DataFrame, periods: DataFrame,
-                      max_rows: int = 100_000) -> DataFrame:
-    """Left-join each row (``region_code``, ``date``) to the period covering its date.
-
-    Small periods table: broadcast join on region with a range condition.
-    Otherwise periods expand to days over the rows' date span and join on
-    ``(region_code, date)`` with a shuffle.
-    """
-    if fits_broadcast(periods, max_rows):
-        p = F.broadcast(periods).alias("p")
-        r = rows.alias("r")
-        cond = ((F.col("r.region_code") == F.col("p.region_code"))
-                & covers(F.col("p.period_from"), F.col("p.period_to"), F.col("r.date")))
-        rate_cols = [F.col(f"p.{c}") for c in periods.columns
-                     if c not in ("region_code", "period_from", "period_to")]
-        return r.join(p, cond, "left").select("r.*", *rate_cols)
-    last_day = rows.agg(F.max("date")).first()[0]
-    if last_day is None:
-        last_day = _dt.date(1970, 1, 1)
-    return rows.join(_period_days(periods, last_day), ["region_code", "date"], "left")
+def join_rate_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Left-join each row (``region_code``, ``date``) to the period covering its date."""
+    p, r = periods.alias("p"), rows.alias("r")
+    cond = ((F.col("r.region_code") == F.col("p.region_code"))
+            & covers(F.col("p.period_from"), F.col("p.period_to"), F.col("r.date")))
+    rate_cols = [F.col(f"p.{c}") for c in periods.columns
+                 if c not in ("region_code", "period_from", "period_to")]
+    return r.join(p, cond, "left").select("r.*", *rate_cols)
 
 
 def taxed_rate_columns(multiplier: float = TAX_MULTIPLIER,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH
 from gridtally.operators import balance, scenarios
-from gridtally.operators.joins import broadcast_if_small, join_dimension
 from gridtally.plans import stages
 from gridtally.plans.billing import tariffed
 from gridtally.plans.inputs import Feeds
@@ -28,9 +27,15 @@ def final_rows(feeds: Feeds) -> DataFrame:
 
 
 def eligible_rows(final: DataFrame) -> DataFrame:
+    """Rows of eligible days that have rates, for reports of money."""
     return final.where(F.col(HYPO_NET).isNotNull())
 
 
+def eligible_energy_rows(final: DataFrame) -> DataFrame:
+    """Rows of all eligible days: the battery's charge is known with or without rates."""
+    return final.where(F.col("hypo_battery_charge_before").isNotNull())
+
+
 def validate_battery_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenarios that cannot be simulated, with the first failing test."""
     return scenarios.scenario_problems(Feeds(spark, data_dir).scenarios)
@@ -109,7 +114,7 @@ def scenario_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     final = final_rows(Feeds(spark, data_dir))
     actual_all = F.when(F.count(ACTUAL_NET) == F.count(F.lit(1)), F.sum(ACTUAL_NET))
     return (final.groupBy("site_id", "scenario", "date")
-            .agg(F.count(HYPO_NET).alias("_h"),
+            .agg(F.count("hypo_battery_charge_before").alias("_h"),
                  F.sum("hypo_electric_import_battery_topup").alias("topup_kwh"),
                  F.max_by("hypo_battery_charge_after", "start_time").alias("closing_kwh"),
                  F.sum("hypo_electric_import").alias("hypo_import_kwh"),
@@ -121,14 +126,14 @@ def scenario_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_capacities(feeds: Feeds) -> DataFrame:
-    return broadcast_if_small(scenarios.valid_scenarios(feeds.scenarios)
+    return (scenarios.valid_scenarios(feeds.scenarios)
                               .select("scenario", "capacity").distinct())
 
 
 def battery_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy discharged, full cycles, days emptied and energy spilled per battery."""
     feeds = Feeds(spark, data_dir)
-    rows = eligible_rows(final_rows(feeds)).join(scenario_capacities(feeds), "scenario")
+    rows = eligible_energy_rows(final_rows(feeds)).join(scenario_capacities(feeds), "scenario")
     rows = rows.where(F.col("capacity") > 0)
     discharge = F.greatest(F.lit(0.0), F.col("hypo_battery_charge_before")
                            - F.col("hypo_battery_charge_after"))
@@ -167,7 +172,7 @@ def fleet_savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savings by region and month, by region, and fleet-wide, per scenario."""
     feeds = Feeds(spark, data_dir)
     summary = savings_by_month(final_rows(feeds))
-    summary = join_dimension(summary, feeds.sites.select("site_id", "region_code"),
+    summary = summary.join(feeds.sites.select("site_id", "region_code"),
                              "site_id", "left")
     rolled = (summary.rollup("scenario", "region_code", "month")
               .agg(F.grouping_id().alias("gid"),
@@ -214,7 +219,7 @@ def topup_price_sensitivity(spark: SparkSession, data_dir: str,
 
 def monthly_flow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against what-if grid import and export energy per month."""
-    rows = eligible_rows(final_rows(Feeds(spark, data_dir)))
+    rows = eligible_energy_rows(final_rows(Feeds(spark, data_dir)))
     return (rows.groupBy("site_id", "scenario", "month")
             .agg(F.countDistinct("date").alias("eligible_days"),
                  F.sum("electric_import").alias("actual_import_kwh"),
@@ -235,7 +240,7 @@ def meter_only_monthly_savings(spark: SparkSession, data_dir: str,
     """
     feeds = Feeds(spark, data_dir)
     slots = meter_wide(feeds)
-    slots = join_dimension(slots, feeds.sites.select("site_id", "commissioned_on"),
+    slots = slots.join(feeds.sites.select("site_id", "commissioned_on"),
                            "site_id", "left")
     commissioned = (F.col("commissioned_on").isNull()
                     | (F.col("date") >= F.col("commissioned_on")))
@@ -251,7 +256,7 @@ def meter_only_monthly_savings(spark: SparkSession, data_dir: str,
                                 "scenario_id int, capacity double, initial_charge double")
     final = stages.evaluate_scenarios(priced.select(*TARIFFED_COLUMNS), one, feeds.excluded,
                                       topup_price)
-    return (eligible_rows(final).groupBy("site_id", "month")
+    return (eligible_energy_rows(final).groupBy("site_id", "month")
             .agg(F.sum(ACTUAL_NET).alias("actual_gbp"), F.sum(HYPO_NET).alias("hypo_gbp"))
             .withColumn("saving_gbp", F.col("actual_gbp") - F.col("hypo_gbp")))
 

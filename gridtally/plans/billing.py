@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.energy import LABEL_IMPORT, TARIFF_LABELS, TAX_MULTIPLIER
 from gridtally.functions.time import month_start
 from gridtally.operators import scenarios, tariffs
-from gridtally.operators.joins import join_dimension
 from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
 from gridtally.plans.quantities import meter_wide, quantities

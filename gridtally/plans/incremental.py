@@ -34,16 +34,17 @@ def merge_meter_batches(spark: SparkSession, meter: DataFrame, sites: DataFrame,
     Batches are the meter rows of one ``fetched_at`` date. Merging keeps the
     smallest value per slot and channel, so merging consecutive batches in one
     pass equals merging them one by one, and a batch merged twice changes
-    nothing. The marker records the last merged fetch date.
+    nothing. The marker records the newest merged fetch time. Rows with that very
+    time are merged again, for more of them may have arrived since.
     """
     last = read_marker(spark, marker)
     fetch_day = F.to_date("fetched_at")
     pending = meter
     if last is not None:
-        pending = pending.where(fetch_day > F.lit(last))
+        pending = pending.where(F.col("fetched_at") >= F.lit(last))
     if until is not None:
         pending = pending.where(fetch_day <= F.lit(until))
-    newest = pending.agg(F.max(fetch_day)).first()[0]
+    newest = pending.agg(F.max("fetched_at")).first()[0]
     if newest is None:
         return 0
     touched = merges.merge_meter_slots(spark, pending, sites, target)

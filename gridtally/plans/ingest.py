@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import slot_label
 from gridtally.operators import quality
-from gridtally.operators.joins import join_dimension
 from gridtally.operators.metering import session_zone
 from gridtally.plans.inputs import Feeds
 from gridtally.sources.sinks import write_table
@@ -29,7 +28,7 @@ def clean_meter(checked: DataFrame, sites: DataFrame) -> DataFrame:
     good = (checked.where(F.col("reason").isNull())
             .select("site_id", "start_time", "type", "value", "fetched_at").distinct())
     zones = sites.select("site_id", "source_tz")
-    labelled = join_dimension(good, zones, "site_id", "inner")
+    labelled = good.join(zones, "site_id", "inner")
     label = slot_label("start_time", F.col("source_tz"), session_zone(good))
     return labelled.select("site_id", "start_time", "type", "value", "fetched_at",
                            label.alias("slot_label"), F.to_date(label).alias("date"))
@@ -86,7 +85,7 @@ def excluded_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = (feeds.excluded.groupBy("site_id", "date")
                .agg(F.count(F.lit(1)).alias("entries")))
     known = feeds.sites.select("site_id").distinct().withColumn("_known", F.lit(True))
-    entries = join_dimension(entries, known, "site_id", "left")
+    entries = entries.join(known, "site_id", "left")
     meter_days = feeds.labelled_meter.select("site_id", "date").distinct()
     any_site_days = (meter_days.select("date").distinct()
                      .withColumn("_fleet_data", F.lit(True)))

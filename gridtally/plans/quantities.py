@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.energy import GAS_KWH_PER_M3, SLOTS_PER_DAY
 from gridtally.functions.time import minute_of_day, month_start
 from gridtally.operators import metering, readings
-from gridtally.operators.joins import join_dimension
 from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
 
@@ -64,7 +63,7 @@ def incomplete_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-days without exactly 48 slots for every expected channel."""
     feeds = Feeds(spark, data_dir)
     counts = metering.daily_slot_counts(meter_wide(feeds))
-    counts = join_dimension(counts, feeds.sites.select("site_id", "has_gas"),
+    counts = counts.join(feeds.sites.select("site_id", "has_gas"),
                             "site_id", "left")
     n = F.lit(SLOTS_PER_DAY)
     bad = ((F.col("slots") != n) | (F.col("import_slots") != n)
@@ -90,7 +89,7 @@ def clock_change_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zoned site-days where UTC slots and wall-clock labels disagree or are not 48."""
     feeds = Feeds(spark, data_dir)
     zoned = feeds.sites.where(F.col("source_tz") != "UTC").select("site_id")
-    labelled = join_dimension(feeds.labelled_meter, zoned, "site_id", "left_semi")
+    labelled = feeds.labelled_meter.join(zoned, "site_id", "left_semi")
     return (labelled.groupBy("site_id", "date")
             .agg(F.countDistinct("start_time").alias("utc_slots"),
                  F.countDistinct("slot_label").alias("labels"))
@@ -176,7 +175,7 @@ def inverter_offline_days(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("electric_export").alias("export_kwh"),
                  F.count("electric_export").alias("n"))
             .where(F.col("n") > 0))
-    days = join_dimension(days, feeds.sites.select("site_id", "commissioned_on"),
+    days = days.join(feeds.sites.select("site_id", "commissioned_on"),
                           "site_id", "left")
     days = days.where(F.col("commissioned_on").isNull()
                       | (F.col("date") >= F.col("commissioned_on")))
@@ -189,12 +188,12 @@ def active_sites_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct sites sending meter and inverter data each month."""
     feeds = Feeds(spark, data_dir)
     meter = (feeds.labelled_meter.groupBy(month_start("date").alias("month"))
-             .agg(F.approx_count_distinct("site_id", 0.01).alias("meter_sites")))
+             .agg(F.approx_count_distinct("site_id", 0.005).alias("meter_sites")))
     solar_month = month_start(F.to_date(readings.parse_reading_time("timeStr")))
     solar = (feeds.solar.select("site_id", solar_month.alias("month"))
              .where(F.col("month").isNotNull())
              .groupBy("month")
-             .agg(F.approx_count_distinct("site_id", 0.01).alias("solar_sites")))
+             .agg(F.approx_count_distinct("site_id", 0.005).alias("solar_sites")))
     return (meter.join(solar, "month", "full")
             .select("month", F.coalesce("meter_sites", F.lit(0)).alias("meter_sites"),
                     F.coalesce("solar_sites", F.lit(0)).alias("solar_sites")))
@@ -235,7 +234,7 @@ def negative_consumption_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_consumption_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of solar generation used on site rather than exported, per month."""
     feeds = Feeds(spark, data_dir)
-    q = join_dimension(quantities(feeds), feeds.sites.select("site_id", "commissioned_on"),
+    q = quantities(feeds).join(feeds.sites.select("site_id", "commissioned_on"),
                        "site_id", "left")
     rows = q.where((F.col("is_generation_data_available") == 1)
                    & (F.col("commissioned_on").isNull()
@@ -275,7 +274,7 @@ def monthly_generation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly generation per site and per installed kWp after commissioning."""
     feeds = Feeds(spark, data_dir)
     gen = readings.resample_generation(feeds.valid_solar)
-    gen = join_dimension(gen, feeds.sites.select("site_id", "commissioned_on", "panel_kwp"),
+    gen = gen.join(feeds.sites.select("site_id", "commissioned_on", "panel_kwp"),
                          "site_id", "left")
     gen = gen.where(F.col("commissioned_on").isNull()
                     | (F.col("date") >= F.col("commissioned_on")))

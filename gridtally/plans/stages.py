@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.time import calendar_columns
 from gridtally.operators import metering, readings, scenarios, tariffs
-from gridtally.operators.joins import join_dimension
 from gridtally.sources.schemas import QUANTITIES_COLUMNS, RATE_COLUMNS, TARIFFED_COLUMNS
 
 
@@ -68,7 +67,7 @@ def combine_quantities(solar: DataFrame, meter: DataFrame, sites: DataFrame) ->
     """
     merged = merge_generation_and_meter(generation_slots(solar), meter_slots(meter, sites))
     commissioned = sites.select("site_id", "commissioned_on")
-    merged = join_dimension(merged, commissioned, "site_id", "left")
+    merged = merged.join(commissioned, "site_id", "left")
     before = F.col("date") < F.col("commissioned_on")
     out = (merged
            .withColumn("electric_generation",
@@ -85,7 +84,7 @@ def combine_quantities(solar: DataFrame, meter: DataFrame, sites: DataFrame) ->
 def attach_rate_periods(rows: DataFrame, sites: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the site's region and the rate-period columns covering each row's date."""
     regions = sites.select("site_id", "region_code")
-    with_region = join_dimension(rows, regions, "site_id", "left")
+    with_region = rows.join(regions, "site_id", "left")
     periods = tariffs.rate_periods(tariffs.tariff_dimension(changes))
     return tariffs.join_rate_periods(with_region, periods)
 

@@ -7,9 +7,9 @@ from gridtally.operators.balance import bounded_running_balance, fold_balance
 
 # (capacity, charge, flow, charge after, residual): single steps of an ideal battery.
 STEPS = [
-    (10, 5, 4, 9, 0), (10, 5, 6, 10, 1), (10, 5, -3, 2, 0), (10, 5, -6, 0, -1),
-    (0, 0, 4, 0, 4), (0, 0, -4, 0, -4),
-    (10, 5, 0, 5, 0), (10, 5, 5, 10, 0), (10, 5, -5, 0, 0),
+    (8, 3, 2.5, 5.5, 0), (8, 3, 7, 8, 2), (8, 3, -1.25, 1.75, 0), (8, 3, -9, 0, -6),
+    (0, 0, 1.5, 0, 1.5), (0, 0, -2.5, 0, -2.5),
+    (8, 3, 0, 3, 0), (8, 3, 5, 8, 0), (8, 3, -3, 0, 0),
 ]
 
 

@@ -80,6 +80,24 @@ def test_batch_merges_are_idempotent_and_resume(spark, scratch):
     assert not diff(rows_of_spark(got), rows_of_spark(expected_slots(spark, feed)), got.columns)
 
 
+def test_second_download_of_a_day_is_merged(spark, scratch):
+    feed = f"{scratch}/feed"
+    morning, evening = dt.datetime(2025, 11, 1, 8), dt.datetime(2025, 11, 1, 18)
+    rows = meter_rows(6)
+    cut = len(rows) // 2
+    at = lambda part, time: [(*r[:4], time.replace(tzinfo=r[4].tzinfo), *r[5:]) for r in part]
+    target, marker = f"{scratch}/slots", f"{scratch}/marker"
+    write_feed(spark, feed, "sites", site_rows(), SITES, "overwrite")
+    # The third download has the time of the second.
+    for part, mode in ((at(rows[:cut], morning), "overwrite"), (at(rows[cut:-9], evening), "append"),
+                       (at(rows[-9:], evening), "append")):
+        write_feed(spark, feed, "meter_readings", part, METER_READINGS, mode)
+        merge_meter_batches(spark, read_table(spark, feed, "meter_readings"), read_table(spark, feed, "sites"),
+                            target, marker)
+    got = spark.read.parquet(target).select(*merges.WIDE_COLUMNS)
+    assert not diff(rows_of_spark(got), rows_of_spark(expected_slots(spark, feed)), got.columns)
+
+
 def test_solar_daily_stream(spark, scratch):
     feed = f"{scratch}/feed"
     rnd = random.Random(11)
