@@ -14,14 +14,21 @@ Step rule, with balance ``b``, flow ``x`` and capacity ``C``::
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def step_after(balance: Column, flow: Column, capacity: Column) -> Column:
     """Balance after one step. Callers guarantee non-NULL inputs."""
     return F.least(capacity, F.greatest(F.lit(0.0), balance + flow))
 
 
+def charges_after_steps(flows: Column, capacity: Column, opening: Column) -> Column:
+    """``opening`` followed by the balance after each of the ordered ``flows``."""
+    return F.aggregate(flows, F.array(opening).cast("array<double>"), lambda charges, flow: F.concat(
+        charges, F.array(step_after(F.element_at(charges, -1), flow, capacity))))
+
+
 def fold_balance(items: Column, flow_of, capacity: Column, opening: Column,
                  item_type: str | None = None) -> Column:
     """Fold an ordered array through the storage, one step per element.
@@ -71,10 +78,3 @@ def bounded_running_balance(df: DataFrame, flow: str, capacity: float | Column,
     return (grouped.select(*partition_by, F.inline(steps))
             .select(*partition_by, "item.*", "balance_before", "balance_after",
                     "residual"))
-
-
-def carry_previous(df: DataFrame, value: str, partition_by: list[str], order_by: str,
-                   default: Column) -> Column:
-    """The previous row's ``value`` within ``partition_by`` (``default`` for the first)."""
-    w = Window.partitionBy(*partition_by).orderBy(order_by)
-    return F.coalesce(F.lag(value).over(w), default)

@@ -6,28 +6,24 @@ cannot absorb is exported or imported. The overnight top-up that refilled it
 is booked on the day's 00:00 slot at a fixed price.
 
 Only the top-up links one day to another, and it only needs the previous
-eligible day's closing charge. The plan therefore folds each site-day once
-(partitioned by site and day), carries one small row per site-day through a
-per-site window for the top-ups, and joins those back to the same site-day
-partitions, so the full slot table is shuffled once.
+eligible day's closing charge. The plan therefore packs each site-day into one
+row, finds its closing charges, and passes them on through a window over the
+site's days. Slots are expanded into scenarios last, so what is shuffled does
+not grow with the number of scenarios.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH, scenario_label
-from gridtally.operators.balance import fold_balance, step_after
-from gridtally.sources.schemas import (
-    ACTUAL_VALUE_COLUMNS,
-    FINAL_COLUMNS,
-    TARIFFED_COLUMNS,
-)
+from gridtally.operators.balance import charges_after_steps, step_after
+from gridtally.sources.schemas import TARIFFED_COLUMNS
 
-# Upper bound on what-if scenarios evaluated in one run; each one multiplies the output.
-MAX_SCENARIOS = 1_000
+# Scenarios evaluated side by side on one packed site-day. More scenarios than this
+# are spread over several rows, so no row grows with the scenario table.
+SCENARIOS_PER_BLOCK = 64
 
 
 def scenario_problems(scenarios: DataFrame) -> DataFrame:
@@ -50,23 +46,12 @@ def valid_scenarios(scenarios: DataFrame) -> DataFrame:
                     "capacity", "initial_charge"))
 
 
-def scenario_literal(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> Column:
-    """The valid scenarios as a literal ``array<struct<scenario, capacity, initial>>``.
-
-    The scenario list is a parameter table: it is read once (after checking
-    it is at most ``max_rows`` long) and planned as a constant, so every
-    site-day expands into its scenarios without a join.
-    """
-    rows = (valid_scenarios(scenarios).orderBy("scenario_id")
-            .limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} battery scenarios")
-    return F.array(*[
-        F.struct(F.lit(r["scenario"]).alias("scenario"),
-                 F.lit(float(r["capacity"])).alias("capacity"),
-                 F.lit(float(r["initial_charge"])).alias("initial"))
-        for r in rows
-    ]).cast("array<struct<scenario:string,capacity:double,initial:double>>")
+def scenario_blocks(scenarios: DataFrame) -> DataFrame:
+    """The valid scenarios in short arrays, one row per range of ``scenario_id``."""
+    item = F.struct("scenario_id", "scenario", "capacity", "initial_charge")
+    block = F.floor(F.col("scenario_id") / SCENARIOS_PER_BLOCK)
+    return (valid_scenarios(scenarios).groupBy(block.alias("block"))
+            .agg(F.sort_array(F.collect_list(item)).alias("scenarios")))
 
 
 def exclusion_flags(site_days: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -125,80 +110,71 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
     money columns and ten ``hypo_*`` columns, one row per slot and scenario.
     ``hypo_*`` is NULL on days that are not eligible.
 
-    The per-site-day rows are cached (memory, then disk) because both the
-    top-up branch and the slot output read them. A long-running session that
-    evaluates many inputs can release them with ``spark.catalog.clearCache()``.
+    A report can leave gas and calendar columns out of ``tariffed``. They are
+    then missing from the result too, and nothing is read or shuffled for them.
     """
-    scen = scenario_literal(scenarios)
-    payload = [c for c in TARIFFED_COLUMNS if c not in ("site_id", "date", "start_time")]
-    row = F.struct("start_time", *payload)
+    carried = [c for c in TARIFFED_COLUMNS if c in tariffed.columns]
+    payload = [c for c in carried if c not in ("site_id", "date", "start_time")]
     missing = (F.col("electric_import").isNull() | F.col("electric_export").isNull()
                | F.col("electric_generation").isNull())
     days = tariffed.groupBy("site_id", "date").agg(
-        F.sort_array(F.collect_list(row)).alias("rows"),
+        F.sort_array(F.collect_list(F.struct("start_time", *payload))).alias("rows"),
         F.max("is_generation_data_available").alias("gen"),
         F.sum(F.when(missing, 1).otherwise(0)).alias("missing"))
-    days = exclusion_flags(days, excluded)
-    days = days.withColumn(
-        "eligible", (F.col("gen") == 1) & ~F.col("excluded") & (F.col("missing") == 0))
-    # Both the top-up branch and the slot output read the site-day rows; keep
-    # them once (spilling to disk as needed) instead of rebuilding the inputs.
-    days = days.persist(StorageLevel.MEMORY_AND_DISK)
+    days = exclusion_flags(days, excluded).select(
+        "site_id", "date", "rows", F.transform("rows", net_supply).alias("flows"),
+        ((F.col("gen") == 1) & ~F.col("excluded") & (F.col("missing") == 0)).alias("eligible"))
 
-    # Closing charge of every eligible day and scenario (each day starts full).
+    # Every eligible day starts full; its closing charge decides the next top-up.
     def closing(s):
-        cap = s["capacity"]
-        return F.aggregate("rows", cap, lambda b, r: step_after(b, net_supply(r), cap))
-
-    closings = (days.where("eligible")
-                .select("site_id", "date", F.transform(F.lit(scen), closing).alias("closing")))
-    prev = F.lag("closing").over(Window.partitionBy("site_id").orderBy("date"))
-    topups = closings.select(
-        "site_id", "date",
-        F.transform(F.lit(scen),
-                    lambda s, i: s["capacity"] - F.coalesce(prev[i], s["initial"]))
-        .alias("topups"))
-
-    expanded = (days.join(topups, ["site_id", "date"], "left")
-                .select("site_id", "date", "eligible", "rows",
-                        F.posexplode(scen).alias("i", "s"), "topups"))
-    # Fold only the balances, then pair them with the rows by position.
-    steps = fold_balance(F.col("rows"), net_supply, F.col("s.capacity"), F.col("s.capacity"))
-    slots = expanded.select(
-        "site_id", "date", "eligible", F.col("s.scenario").alias("scenario"),
-        F.col("topups")[F.col("i")].alias("day_topup"), "rows", steps.alias("steps"))
-    slots = (slots.select("site_id", "date", "eligible", "scenario", "day_topup",
-                          F.inline(F.arrays_zip("rows", "steps")))
-             .select("site_id", "date", "eligible", "scenario", "day_topup",
-                     "rows.*", "steps.*"))
+        return F.aggregate("flows", s["capacity"],
+                           lambda b, x: step_after(b, x, s["capacity"]))
+
+    days = days.crossJoin(scenario_blocks(scenarios)).withColumn(
+        "closing", F.when(F.col("eligible"), F.transform("scenarios", closing)))
+    earlier = (Window.partitionBy("site_id", "block").orderBy("date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("previous", F.last("closing", ignorenulls=True).over(earlier))
+
+    expanded = days.select("site_id", "date", "eligible", "rows", "flows", "previous",
+                           F.posexplode("scenarios").alias("i", "s"))
+    capacity = F.col("s.capacity")
+    expanded = expanded.select(
+        "site_id", "date", "eligible", "rows", F.col("s.scenario").alias("scenario"),
+        (capacity - F.coalesce(F.col("previous")[F.col("i")], F.col("s.initial_charge")))
+        .alias("day_topup"),
+        charges_after_steps(F.col("flows"), capacity, capacity).alias("charges"))
+    slots = (expanded.select("site_id", "date", "eligible", "scenario", "day_topup", "charges",
+                             F.posexplode("rows").alias("k", "packed_slot"))
+             .select("site_id", "date", "eligible", "scenario", "day_topup", "packed_slot.*",
+                     F.col("charges")[F.col("k")].alias("charge_before"),
+                     F.col("charges")[F.col("k") + 1].alias("charge_after")))
 
-    actual = actual_value_columns()
-    elig = F.col("eligible")
     at_midnight = (F.hour("start_time") == 0) & (F.minute("start_time") == 0)
     topup = F.when(at_midnight, F.col("day_topup")).otherwise(F.lit(0.0))
-    r = F.col("residual")
-    hypo_export = F.when(r > 0, r).otherwise(F.lit(0.0))
-    hypo_import = F.when(r < 0, -r).otherwise(F.lit(0.0))
+    supply = F.col("electric_generation") - F.col("electric_consumption")
+    residual = F.col("charge_before") + supply - F.col("charge_after")
+    hypo_export = F.when(residual > 0, residual).otherwise(F.lit(0.0))
+    hypo_import = F.when(residual < 0, -residual).otherwise(F.lit(0.0))
     hypo_imp_value = (topup * F.lit(topup_price)
                       + (F.col("electric_import_fixed_charge")
                          + hypo_import * F.col("electric_import_charge_per_kwh")))
     hypo_exp_value = hypo_export * F.col("electric_export_credit_per_kwh")
     hypo = {
         "hypo_electric_import_battery_topup": topup,
-        "hypo_electric_generation_less_consumption_before_battery":
-            F.col("electric_generation") - F.col("electric_consumption"),
-        "hypo_battery_charge_before": F.col("balance_before"),
-        "hypo_electric_generation_less_consumption_after_battery": r,
-        "hypo_battery_charge_after": F.col("balance_after"),
+        "hypo_electric_generation_less_consumption_before_battery": supply,
+        "hypo_battery_charge_before": F.col("charge_before"),
+        "hypo_electric_generation_less_consumption_after_battery": residual,
+        "hypo_battery_charge_after": F.col("charge_after"),
         "hypo_electric_export": hypo_export,
         "hypo_electric_import": hypo_import,
         "hypo_value_gbp_electric_import": hypo_imp_value,
         "hypo_value_gbp_electric_export": hypo_exp_value,
         "hypo_value_gbp_electric_import_less_export": hypo_imp_value - hypo_exp_value,
     }
-    cols = [F.col(c) for c in TARIFFED_COLUMNS] + [F.col("scenario")]
-    cols += [actual[c].alias(c) for c in ACTUAL_VALUE_COLUMNS]
-    cols += [F.when(elig, e).alias(name) for name, e in hypo.items()]
-    out = slots.select(*cols)
-    assert out.columns == FINAL_COLUMNS
-    return out
+    actual = actual_value_columns()
+    if "gas" not in carried:
+        del actual["value_gbp_gas"]
+    return slots.select(
+        *carried, "scenario", *[e.alias(name) for name, e in actual.items()],
+        *[F.when(F.col("eligible"), e).alias(name) for name, e in hypo.items()])

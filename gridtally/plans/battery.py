@@ -22,8 +22,15 @@ HYPO_NET = "hypo_value_gbp_electric_import_less_export"
 ACTUAL_NET = "value_gbp_electric_import_less_export"
 
 
+# Tariffed columns that no battery report uses.
+UNUSED_IN_REPORTS = ["gas", "gas_daily_charge", "gas_fixed_charge", "gas_charge_per_kwh",
+                     "electric_import_daily_charge", "month_short", "year"]
+
+
 def final_rows(feeds: Feeds) -> DataFrame:
-    return stages.evaluate_scenarios(tariffed(feeds), feeds.scenarios, feeds.excluded)
+    """The final table without the columns that battery reports don't use."""
+    return stages.evaluate_scenarios(tariffed(feeds).drop(*UNUSED_IN_REPORTS),
+                                     feeds.scenarios, feeds.excluded)
 
 
 def eligible_rows(final: DataFrame) -> DataFrame:
@@ -63,7 +70,8 @@ def bounded_running_balance(spark: SparkSession, data_dir: str,
 
 def evaluate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and what-if battery costs per slot and valid scenario."""
-    return final_rows(Feeds(spark, data_dir))
+    feeds = Feeds(spark, data_dir)
+    return stages.evaluate_scenarios(tariffed(feeds), feeds.scenarios, feeds.excluded)
 
 
 def savings_by_month(final: DataFrame) -> DataFrame:

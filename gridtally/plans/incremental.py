@@ -12,13 +12,22 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH
 from gridtally.operators import metering, readings
+from gridtally.operators.scenarios import valid_scenarios
 from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
-from gridtally.session import new_run_dir
+from gridtally.session import job_dir
 from gridtally.sources.schemas import FINAL_COLUMNS
 from gridtally.sources.sinks import write_table
-from gridtally.sources.upsert import merge_into, read_marker, write_marker
+from gridtally.sources.upsert import (
+    PARTITIONS,
+    finish_interrupted_copy,
+    merge_into,
+    read_marker,
+    with_partitions,
+    write_marker,
+)
 from gridtally.streaming import merges
 
 # Fetch time that splits the initial build from the refresh in the refresh job.
@@ -28,7 +37,7 @@ REFRESH_POINT = _dt.datetime(2025, 7, 1, 0, 0, 0)
 # Late meter downloads into the wide slot table -----------------------------
 
 def merge_meter_batches(spark: SparkSession, meter: DataFrame, sites: DataFrame,
-                        target: str, marker: str, until: _dt.date | None = None) -> int:
+                        target: str, marker: str, until: _dt.date | None = None) -> None:
     """Merge every pending fetch-day batch up to ``until`` (inclusive) into ``target``.
 
     Batches are the meter rows of one ``fetched_at`` date. Merging keeps the
@@ -46,23 +55,17 @@ def merge_meter_batches(spark: SparkSession, meter: DataFrame, sites: DataFrame,
         pending = pending.where(fetch_day <= F.lit(until))
     newest = pending.agg(F.max("fetched_at")).first()[0]
     if newest is None:
-        return 0
-    touched = merges.merge_meter_slots(spark, pending, sites, target)
+        return
+    merges.merge_meter_slots(spark, pending, sites, target)
     write_marker(spark, marker, newest)
-    return touched
 
 
 def upsert_late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide slot table maintained by merging meter downloads month by month of fetch."""
+    """Wide slot table, brought up to date with the downloads since the last run."""
     feeds = Feeds(spark, data_dir)
-    out = new_run_dir(spark, "upsert_late_meter_readings")
-    target, marker = f"{out}/slots", f"{out}/last_fetched"
-    months = [r[0] for r in feeds.meter
-              .select(F.last_day(F.to_date("fetched_at")).alias("m")).distinct()
-              .orderBy("m").collect()]
-    for month_end in months:
-        merge_meter_batches(spark, feeds.meter, feeds.sites, target, marker, month_end)
-    return spark.read.parquet(target).select(*merges.WIDE_COLUMNS)
+    out = job_dir(spark, "upsert_late_meter_readings", data_dir)
+    merge_meter_batches(spark, feeds.meter, feeds.sites, f"{out}/slots", f"{out}/last_fetched")
+    return spark.read.parquet(f"{out}/slots").select(*merges.WIDE_COLUMNS)
 
 
 # Refresh of the final scenario table ----------------------------------------
@@ -82,49 +85,77 @@ def touched_site_days(feeds: Feeds, since) -> DataFrame:
     return solar.unionByName(meter).distinct()
 
 
-def next_eligible_days(touched: DataFrame, final: DataFrame) -> DataFrame:
-    """For each touched day, the site's first eligible day after it (its top-up changes)."""
-    eligible = (final.where(F.col("hypo_battery_charge_before").isNotNull())
-                .select("site_id", "date").distinct()
-                .withColumn("is_touched", F.lit(False)).withColumn("is_elig", F.lit(True)))
-    tagged = (touched.withColumn("is_touched", F.lit(True))
-              .withColumn("is_elig", F.lit(False)))
-    days = (tagged.unionByName(eligible).groupBy("site_id", "date")
-            .agg(F.max("is_touched").alias("is_touched"), F.max("is_elig").alias("is_elig")))
-    w = (Window.partitionBy("site_id").orderBy("date")
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.first(F.when(F.col("is_elig"), F.col("date")), ignorenulls=True).over(w)
-    return (days.withColumn("next_eligible", nxt).where(F.col("is_touched"))
-            .select("site_id", F.col("next_eligible").alias("date"))
-            .where(F.col("date").isNotNull()))
-
-
-def refresh_final(spark: SparkSession, feeds: Feeds, target: str, marker: str) -> int:
-    """Rewrite the site-months of ``target`` touched by downloads since the marker.
-
-    Touched sites are recomputed from all their rows (the top-up needs the
-    previous eligible day); only their touched months, and the months of
-    the next eligible day after each touched day, are replaced.
+def recomputed_days(feeds: Feeds, days: DataFrame) -> DataFrame:
+    """Final rows of ``days`` from all their readings, each day as if it were the first."""
+    keys = ["site_id", "date"]
+    solar = (feeds.solar.withColumn("date", F.to_date(readings.parse_reading_time("timeStr")))
+             .join(days, keys, "left_semi"))
+    meter = (metering.label_meter_rows(feeds.meter, feeds.sites)
+             .join(days, keys, "left_semi").select(*feeds.meter.columns))
+    return final_table(feeds, solar.drop("date"), meter)
+
+
+def with_topups(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Add ``day_topup``, what refilled the battery before each eligible day of ``rows``."""
+    days = (rows.where(F.col("hypo_battery_charge_before").isNotNull())
+            .groupBy("site_id", "scenario", "date")
+            .agg(F.min_by("hypo_battery_charge_before", "start_time").alias("full"),
+                 F.max_by("hypo_battery_charge_after", "start_time").alias("closing"),
+                 F.max("hypo_electric_import_battery_topup").alias("booked_topup"),
+                 F.min(F.date_format("start_time", "HH:mm")).alias("first_slot")))
+    first = valid_scenarios(scenarios).select("scenario", "initial_charge").distinct()
+    previous = F.lag("closing").over(Window.partitionBy("site_id", "scenario").orderBy("date"))
+    return (days.withColumn("previous", previous).join(first, "scenario")
+            .withColumn("day_topup", F.col("full") - F.coalesce("previous", "initial_charge")))
+
+
+def refresh_final(spark: SparkSession, feeds: Feeds, target: str, marker: str) -> None:
+    """Bring ``target`` up to date with the downloads since the marker.
+
+    Only the site-days that received rows are recomputed. Closing charges of the
+    other days come from the stored table, and a stored day is rewritten only if
+    its overnight top-up has changed.
     """
+    finish_interrupted_copy(spark, target)
     since = read_marker(spark, marker)
     latest = [feeds.solar.agg(F.max("fetched_at")).first()[0],
               feeds.meter.agg(F.max("fetched_at")).first()[0]]
     newest = max((t for t in latest if t is not None), default=since)
-    touched = touched_site_days(feeds, since).persist()
-    sites = touched.select("site_id").distinct()
-    final = final_table(feeds, feeds.solar.join(sites, "site_id", "left_semi"),
-                        feeds.meter.join(sites, "site_id", "left_semi")).persist()
-    touched_all = touched.unionByName(next_eligible_days(touched, final)).distinct()
-    affected = (touched_all.select("site_id", F.trunc("date", "month").alias("month"))
-                .distinct())
-    rows = final.join(affected, ["site_id", "month"], "left_semi").select(*FINAL_COLUMNS)
-    keys = ["site_id", "month", "start_time", "scenario"]
-    combine = {c: F.max(c) for c in FINAL_COLUMNS if c not in keys}
-    n = merge_into(spark, target, rows, keys, combine, "month", replace_keys=affected)
+    keys = ["site_id", "date"]
+    write_table(touched_site_days(feeds, since), f"{target}__touched")
+    touched = spark.read.parquet(f"{target}__touched")
+    write_table(recomputed_days(feeds, touched), f"{target}__recomputed")
+    fresh = spark.read.parquet(f"{target}__recomputed")
+    stored = (spark.read.parquet(target).select(*FINAL_COLUMNS)
+              .join(touched.select("site_id").distinct(), "site_id", "left_semi")
+              .join(touched, keys, "left_anti"))
+
+    rows = fresh.unionByName(stored)
+    booked = with_topups(rows, feeds.scenarios)
+    moved = ((F.col("first_slot") == "00:00") & (F.col("day_topup") != F.col("booked_topup")))
+    moved_days = booked.where(moved).select(*keys).distinct()
+    write_table(touched.unionByName(moved_days).distinct(), f"{target}__changed")
+    changed = spark.read.parquet(f"{target}__changed")
+
+    topups = booked.select("site_id", "scenario", "date", "day_topup")
+    at_midnight = F.date_format("start_time", "HH:mm") == "00:00"
+    topup = F.when(at_midnight, F.col("day_topup")).otherwise(
+        F.col("hypo_electric_import_battery_topup"))
+    import_value = (topup * F.lit(TOPUP_PRICE_GBP_PER_KWH)
+                    + (F.col("electric_import_fixed_charge")
+                       + F.col("hypo_electric_import") * F.col("electric_import_charge_per_kwh")))
+    rewritten = (rows.join(changed, keys, "left_semi")
+                 .join(topups, ["site_id", "scenario", "date"], "left")
+                 .withColumns({
+                     "hypo_electric_import_battery_topup": topup,
+                     "hypo_value_gbp_electric_import": import_value,
+                     "hypo_value_gbp_electric_import_less_export":
+                         import_value - F.col("hypo_value_gbp_electric_export")})
+                 .select(*FINAL_COLUMNS))
+    slot = ["site_id", "month", "start_time", "scenario"]
+    combine = {c: F.max(c) for c in FINAL_COLUMNS if c not in slot}
+    merge_into(spark, target, rewritten, slot, combine, replace_keys=changed)
     write_marker(spark, marker, newest)
-    touched.unpersist()
-    final.unpersist()
-    return n
 
 
 def build_final_before(spark: SparkSession, feeds: Feeds, target: str, marker: str,
@@ -132,15 +163,19 @@ def build_final_before(spark: SparkSession, feeds: Feeds, target: str, marker: s
     """Initial state: the final table from rows fetched before ``point``."""
     before = F.col("fetched_at") < F.lit(point)
     final = final_table(feeds, feeds.solar.where(before), feeds.meter.where(before))
-    write_table(final.select(*FINAL_COLUMNS), target, ["month"])
+    write_table(with_partitions(final), target, PARTITIONS)
     write_marker(spark, marker, point)
 
 
 def refresh_late_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final table built from early downloads, then refreshed with everything after."""
+    """Final table, brought up to date with the downloads since the last run.
+
+    The first run builds the table from early downloads and then refreshes it.
+    """
     feeds = Feeds(spark, data_dir)
-    out = new_run_dir(spark, "refresh_late_site_days")
+    out = job_dir(spark, "refresh_late_site_days", data_dir)
     target, marker = f"{out}/final", f"{out}/refreshed_until"
-    build_final_before(spark, feeds, target, marker, REFRESH_POINT)
+    if read_marker(spark, marker) is None:
+        build_final_before(spark, feeds, target, marker, REFRESH_POINT)
     refresh_final(spark, feeds, target, marker)
     return spark.read.parquet(target).select(*FINAL_COLUMNS)

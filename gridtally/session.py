@@ -7,6 +7,7 @@ stream checkpoints live under the folder that the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -36,16 +37,16 @@ def build_session(master: str | None = None, app_name: str = "gridtally",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same for every application.
 
-    Reads the session's checkpoint directory (set through the
-    ``spark.checkpoint.dir`` setting or ``SparkContext.setCheckpointDir``).
-    Raises when none is configured: a machine-local fallback would not survive
-    executor loss on a cluster.
+    Without that setting, the folder given to ``SparkContext.setCheckpointDir``,
+    to which Spark adds a folder of its own per application. Raises when neither
+    is set: a machine-local fallback would not survive executor loss on a cluster.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not path and own:
+        path = os.path.dirname(own.rstrip("/"))
     if not path:
         raise RuntimeError(
             "No checkpoint directory configured: set spark.checkpoint.dir "
@@ -53,11 +54,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def site_buckets(spark: SparkSession) -> int:
+    """Groups of sites that merged tables are split into, besides months.
+
+    Set ``spark.gridtally.siteBuckets`` so that one month of one group is about
+    the size of a few files. Tables kept with another number start anew.
+    """
+    return int(spark.conf.get("spark.gridtally.siteBuckets", "8"))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/gridtally/{job}/{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, job: str, name: str) -> str:
-    """A stable folder for state that a job keeps between runs (restarts)."""
-    return os.path.join(checkpoint_root(spark), "gridtally", job, name)
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that ``job`` keeps for ``data_dir``, the same in every run."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/gridtally/{job}/{source}-{site_buckets(spark)}"

@@ -10,45 +10,19 @@ from pyspark.sql import DataFrame
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Columns that, next to the partition columns, spread one partition's rows
-# over many writer tasks; each (partition, site, day) group is small.
-SPREAD_COLUMNS = ("site_id", "date")
 
-
-def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Cluster rows for a partitioned write without funnelling a partition into one task.
-
-    Hashing on the partition columns alone would send a whole month (or day)
-    of the fleet to a single writer. Adding the site and day keeps every
-    writer group bounded by one site-day while each task still writes only
-    the partitions it holds.
-    """
-    spread = [c for c in SPREAD_COLUMNS if c in df.columns and c not in partition_by]
-    return df.repartition(*partition_by, *spread)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, replacing the previous one.
 
-    With ``partition_by`` the rows are first clustered by the partition
-    columns and site-day (``cluster_for_write``), so each task writes few
-    files and no partition is written by one task alone.
+    With ``partition_by``, Spark first rebalances the rows on these columns: small
+    partitions share a task, large ones are split, and the number of files follows
+    the size of the data.
     """
-    writer_df = cluster_for_write(df, partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay unwritten."""
-    (cluster_for_write(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.time import slot_label
 from gridtally.operators import readings
 from gridtally.operators.metering import session_zone
-from gridtally.session import new_run_dir
+from gridtally.session import job_dir
+from gridtally.sources.schemas import QUANTITIES_COLUMNS
 from gridtally.sources.tables import read_table, stream_table
 from gridtally.streaming import merges
 
@@ -83,25 +84,25 @@ def quantities_stream(spark: SparkSession, solar: DataFrame, meter: DataFrame,
     target = f"{out_dir}/quantities"
 
     def handle(batch, _batch_id):
-        batch = batch.persist()
         merges.append_raw(batch.where(F.col("feed") == "solar")
-                          .select("site_id", "timeStr", "eToday", "date"), solar_raw, "date")
+                          .select("site_id", "timeStr", "eToday", "date"), solar_raw)
         merges.append_raw(batch.where(F.col("feed") == "meter")
-                          .select("site_id", "start_time", "type", "value", "date"),
-                          meter_raw, "date")
+                          .select("site_id", "start_time", "type", "value", "date"), meter_raw)
         touched = batch.select("site_id", "date").distinct()
         merges.refresh_site_days(spark, solar_raw, meter_raw, sites, touched, target)
-        batch.unpersist()
 
     return run_stream(both, handle, checkpoint, "quantities", once)
 
 
 # Jobs over one data folder --------------------------------------------------
+#
+# Each keeps its table and its checkpoint in one folder per data folder. Called
+# again, it reads only the files that have arrived since.
 
 def stream_meter_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide half-hourly slots kept current from the meter stream."""
-    out = new_run_dir(spark, "stream_meter_slots")
-    meter_slot_stream(spark, stream_table(spark, data_dir, "meter_readings", 1),
+    out = job_dir(spark, "stream_meter_slots", data_dir)
+    meter_slot_stream(spark, stream_table(spark, data_dir, "meter_readings"),
                       read_table(spark, data_dir, "sites"), f"{out}/slots",
                       f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/slots").select(*merges.WIDE_COLUMNS)
@@ -109,8 +110,8 @@ def stream_meter_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_solar_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily generation totals kept current from the inverter stream."""
-    out = new_run_dir(spark, "stream_solar_daily_totals")
-    solar_daily_stream(spark, stream_table(spark, data_dir, "solar_readings", 1),
+    out = job_dir(spark, "stream_solar_daily_totals", data_dir)
+    solar_daily_stream(spark, stream_table(spark, data_dir, "solar_readings"),
                        f"{out}/daily", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/daily").select(
         "site_id", "date", "daily_kwh", "first_reading", "last_reading")
@@ -118,8 +119,8 @@ def stream_solar_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly export totals kept current from the meter stream."""
-    out = new_run_dir(spark, "stream_monthly_export_totals")
-    export_totals_stream(spark, stream_table(spark, data_dir, "meter_readings", 1),
+    out = job_dir(spark, "stream_monthly_export_totals", data_dir)
+    export_totals_stream(spark, stream_table(spark, data_dir, "meter_readings"),
                          read_table(spark, data_dir, "sites"), f"{out}/slots",
                          f"{out}/totals", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/totals").select("site_id", "month", "export_kwh",
@@ -128,9 +129,8 @@ def stream_monthly_export_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantities table kept current from both feeds."""
-    from gridtally.sources.schemas import QUANTITIES_COLUMNS
-    out = new_run_dir(spark, "stream_quantities")
-    quantities_stream(spark, stream_table(spark, data_dir, "solar_readings", 1),
-                      stream_table(spark, data_dir, "meter_readings", 1),
+    out = job_dir(spark, "stream_quantities", data_dir)
+    quantities_stream(spark, stream_table(spark, data_dir, "solar_readings"),
+                      stream_table(spark, data_dir, "meter_readings"),
                       read_table(spark, data_dir, "sites"), out, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quantities").select(*QUANTITIES_COLUMNS)

@@ -15,22 +15,27 @@ from gridtally.functions.time import month_start
 from gridtally.operators import metering, readings
 from gridtally.plans import stages
 from gridtally.sources.schemas import QUANTITIES_COLUMNS
-from gridtally.sources.sinks import cluster_for_write
-from gridtally.sources.upsert import merge_into, table_exists
+from gridtally.sources.upsert import (
+    PARTITIONS,
+    merge_into,
+    partitions_of,
+    table_exists,
+    with_partitions,
+)
 
 SLOT_KEYS = ["site_id", "date", "start_time"]
 WIDE_COLUMNS = ["site_id", "start_time", "date", *CHANNELS]
 
 
 def merge_meter_slots(spark: SparkSession, batch: DataFrame, sites: DataFrame,
-                      target: str) -> int:
+                      target: str) -> bool:
     """Merge raw meter rows into the wide slot table (smallest value per channel)."""
     wide = metering.normalize_meter(metering.label_meter_rows(batch, sites))
     combine = {c: F.min(c) for c in CHANNELS}
-    return merge_into(spark, target, wide.select(*WIDE_COLUMNS), SLOT_KEYS, combine, "date")
+    return merge_into(spark, target, wide.select(*WIDE_COLUMNS), SLOT_KEYS, combine)
 
 
-def merge_solar_daily_totals(spark: SparkSession, batch: DataFrame, target: str) -> int:
+def merge_solar_daily_totals(spark: SparkSession, batch: DataFrame, target: str) -> bool:
     """Merge raw inverter rows into per-day totals and first and last reading times."""
     valid = readings.valid_readings(batch)
     daily = (valid.groupBy("site_id", "date")
@@ -39,62 +44,54 @@ def merge_solar_daily_totals(spark: SparkSession, batch: DataFrame, target: str)
                   F.max("reading_time").alias("last_reading")))
     combine = {"daily_kwh": F.max("daily_kwh"), "first_reading": F.min("first_reading"),
                "last_reading": F.max("last_reading")}
-    return merge_into(spark, target, daily, ["site_id", "date"], combine, "date")
+    return merge_into(spark, target, daily, ["site_id", "date"], combine)
 
 
 def merge_export_slots(spark: SparkSession, batch: DataFrame, sites: DataFrame,
-                       slot_table: str, totals_table: str) -> int:
-    """Merge export rows into a slot table, then refresh the touched months' totals."""
+                       slot_table: str, totals_table: str) -> None:
+    """Merge export rows into a slot table, then refresh the touched site-months' totals."""
     exports = metering.label_meter_rows(batch.where(F.col("type") == "electric_export"), sites)
     slots = (exports.groupBy("site_id", "slot_label")
              .agg(F.min("value").alias("value"))
              .select("site_id", F.col("slot_label").alias("start_time"), "value",
                      month_start(F.to_date("slot_label")).alias("month")))
-    touched = merge_into(spark, slot_table, slots, ["site_id", "month", "start_time"],
-                         {"value": F.min("value")}, "month")
-    if not touched:
-        return 0
-    months = [r[0] for r in slots.select("month").distinct().collect()]
-    current = spark.read.parquet(slot_table).where(F.col("month").isin(months))
-    totals = (current.groupBy("site_id", "month")
+    if not merge_into(spark, slot_table, slots, ["site_id", "month", "start_time"],
+                      {"value": F.min("value")}):
+        return
+    touched = slots.select("site_id", "month").distinct()
+    totals = (spark.read.parquet(slot_table).where(partitions_of(with_partitions(touched)))
+              .join(touched, ["site_id", "month"], "left_semi")
+              .groupBy("site_id", "month")
               .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("export_kwh"),
                    F.count(F.lit(1)).cast("int").alias("slots")))
-    # Totals of a touched month are recomputed from all its slots: replace them.
-    replace = totals.select("site_id", "month")
+    # These totals count all slots of their month, so they replace the stored ones.
     merge_into(spark, totals_table, totals, ["site_id", "month"],
-               {"export_kwh": F.max("export_kwh"), "slots": F.max("slots")}, "month",
-               replace_keys=replace)
-    return touched
+               {"export_kwh": F.max("export_kwh"), "slots": F.max("slots")},
+               replace_keys=touched)
 
 
-def append_raw(batch: DataFrame, path: str, part_col: str) -> None:
-    """Append raw rows to an accumulating table partitioned by ``part_col``."""
-    (cluster_for_write(batch, [part_col]).write.mode("append")
-     .partitionBy(part_col).parquet(path))
+def append_raw(batch: DataFrame, path: str) -> None:
+    """Append raw rows to an accumulating table, partitioned like the merged tables."""
+    (with_partitions(batch).hint("rebalance", *PARTITIONS).write.mode("append")
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
 def refresh_site_days(spark: SparkSession, solar_raw: str, meter_raw: str,
-                      sites: DataFrame, site_days: DataFrame, target: str) -> int:
+                      sites: DataFrame, site_days: DataFrame, target: str) -> None:
     """Recompute the quantities rows of ``site_days`` from all raw rows seen so far."""
-    dates = [r[0] for r in site_days.select("date").distinct().collect()]
-    if not dates:
-        return 0
-    keys = ["site_id", "date"]
+    touched = partitions_of(with_partitions(site_days))
+    if touched is None:
+        return
 
-    def raw(path):
+    def raw(path, schema):
+        columns = [field.split()[0] for field in schema.split(", ")]
         if not table_exists(spark, path):
-            return None
-        return (spark.read.parquet(path).where(F.col("date").isin(dates))
-                .join(site_days, keys, "left_semi").drop("date"))
-
-    solar, meter = raw(solar_raw), raw(meter_raw)
-    empty_solar = spark.createDataFrame([], "site_id bigint, timeStr string, eToday double")
-    empty_meter = spark.createDataFrame(
-        [], "site_id bigint, start_time timestamp, type string, value double")
+            return spark.createDataFrame([], schema)
+        return (spark.read.parquet(path).where(touched)
+                .join(site_days, ["site_id", "date"], "left_semi").select(*columns))
+
     q = stages.combine_quantities(
-        solar.select("site_id", "timeStr", "eToday") if solar is not None else empty_solar,
-        meter.select("site_id", "start_time", "type", "value") if meter is not None
-        else empty_meter, sites)
-    combine = {c: F.max(c) for c in QUANTITIES_COLUMNS if c not in SLOT_KEYS}
-    return merge_into(spark, target, q.select(*QUANTITIES_COLUMNS), SLOT_KEYS, combine,
-                      "date", replace_keys=site_days.select(*keys))
+        raw(solar_raw, "site_id bigint, timeStr string, eToday double"),
+        raw(meter_raw, "site_id bigint, start_time timestamp, type string, value double"), sites)
+    combine = {c: F.max(c) for c in QUANTITIES_COLUMNS if c not in [*SLOT_KEYS, "month"]}
+    merge_into(spark, target, q, SLOT_KEYS, combine, replace_keys=site_days)
