@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,10 @@ from gridtally.functions.time import slot_label
 from gridtally.operators import quality
 from gridtally.operators.metering import session_zone
 from gridtally.plans.inputs import Feeds
+from gridtally.session import job_dir
+from gridtally.sources.schemas import EXPORT_STATEMENTS
 from gridtally.sources.sinks import write_table
+from gridtally.sources.tables import read_csv_text
 
 
 def clean_solar(checked: DataFrame) -> DataFrame:
@@ -46,24 +52,57 @@ def ingest_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_meter(quality.check_meter(feeds.meter, feeds.sites), feeds.sites)
 
 
-def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write clean tables (partitioned by date) and quarantined rows with reasons."""
+def write_ingested(spark: SparkSession, out: str, clean: DataFrame,
+                   checked: DataFrame) -> DataFrame:
+    """Write the clean table by date and, beside it, the bad rows with their reasons."""
+    write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    write_table(clean, f"{out}/clean", ["date"])
+    return spark.read.parquet(f"{out}/clean").select(*clean.columns)
+
+
+def write_solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write validated inverter readings and quarantine the rest; returns the clean table."""
+    feeds = Feeds(spark, data_dir)
+    return write_ingested(spark, job_dir(spark, "solar_readings", data_dir),
+                          ingest_solar_readings(spark, data_dir),
+                          quality.check_solar(feeds.solar, feeds.sites))
+
+
+def write_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write validated meter rows and quarantine the rest; returns the clean table."""
     feeds = Feeds(spark, data_dir)
-    solar = quality.check_solar(feeds.solar, feeds.sites).persist()
-    meter = quality.check_meter(feeds.meter, feeds.sites).persist()
-    paths = {
-        "solar_readings": f"{out_dir}/solar_readings",
-        "meter_readings": f"{out_dir}/meter_readings",
-        "solar_quarantine": f"{out_dir}/quarantine/solar_readings",
-        "meter_quarantine": f"{out_dir}/quarantine/meter_readings",
-    }
-    write_table(clean_solar(solar), paths["solar_readings"], ["date"])
-    write_table(clean_meter(meter, feeds.sites), paths["meter_readings"], ["date"])
-    write_table(solar.where(F.col("reason").isNotNull()), paths["solar_quarantine"])
-    write_table(meter.where(F.col("reason").isNotNull()), paths["meter_quarantine"])
-    solar.unpersist()
-    meter.unpersist()
-    return paths
+    return write_ingested(spark, job_dir(spark, "meter_readings", data_dir),
+                          ingest_meter_readings(spark, data_dir),
+                          quality.check_meter(feeds.meter, feeds.sites))
+
+
+def check_statements(lines: DataFrame, sites: DataFrame) -> DataFrame:
+    """Statement lines with their fields converted and the first failing test as ``reason``.
+
+    Empty fields become NULL and don't make a line bad. Repeated lines count once.
+    """
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in EXPORT_STATEMENTS}
+    text = {c: F.when(F.col(c) != "", F.col(c)) for c in lines.columns}
+    misfit = reduce(or_, [F.col(c).isNotNull() & typed[c].isNull() for c in typed])
+    known = sites.select("site_id", F.lit(True).alias("known")).distinct()
+    reason = (F.when(F.col("misfit"), "value does not fit its type")
+              .when(F.col("month") != F.trunc("month", "month"), "month not on its first day")
+              .when((F.col("value") < 0) | F.isnan("value"), "negative value")
+              .when(F.col("site_id").isNotNull() & F.col("known").isNull(), "unknown site"))
+    return (lines.distinct().withColumns(text)
+            .withColumn("line", F.struct(*lines.columns)).withColumn("misfit", misfit)
+            .withColumns(typed).join(known, "site_id", "left")
+            .select(*typed, "line", reason.alias("reason")))
+
+
+def write_statements(spark: SparkSession, csv_path: str, sites: DataFrame, out: str) -> DataFrame:
+    """Write clean, typed statements from CSV files and quarantine the bad lines."""
+    checked = check_statements(read_csv_text(spark, csv_path, EXPORT_STATEMENTS), sites)
+    write_table(checked.where(F.col("reason").isNotNull()).select("line.*", "reason"),
+                f"{out}/quarantine")
+    good = checked.where(F.col("reason").isNull()).select(*EXPORT_STATEMENTS.names)
+    write_table(good, f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

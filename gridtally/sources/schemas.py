@@ -66,11 +66,24 @@ BATTERY_SCENARIOS = T.StructType([
     T.StructField("initial_charge", T.DoubleType()),
 ])
 
-# A supplier statement exported as CSV (month as an ISO date).
-STATEMENT_CSV = T.StructType([
-    T.StructField("site_id", T.LongType()),
-    T.StructField("month", T.DateType()),
-    T.StructField("value", T.DoubleType()),
+TARIFF_OFFERS = T.StructType([
+    T.StructField("offer_id", T.LongType()),
+    T.StructField("region_code", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("daily_charge", T.DoubleType()),
+    T.StructField("charge_per_kwh", T.DoubleType()),
+    T.StructField("export_credit_per_kwh", T.DoubleType()),
+    T.StructField("seq", T.IntegerType()),
+])
+
+BATTERY_MODELS = T.StructType([
+    T.StructField("model_id", T.LongType()),
+    T.StructField("capacity", T.DoubleType()),
+    T.StructField("charge_kw", T.DoubleType()),
+    T.StructField("discharge_kw", T.DoubleType()),
+    T.StructField("round_trip_efficiency", T.DoubleType()),
+    T.StructField("price_gbp", T.DoubleType()),
 ])
 
 INPUT_SCHEMAS = {
@@ -81,6 +94,8 @@ INPUT_SCHEMAS = {
     "excluded_days": EXCLUDED_DAYS,
     "tariff_changes": TARIFF_CHANGES,
     "battery_scenarios": BATTERY_SCENARIOS,
+    "tariff_offers": TARIFF_OFFERS,
+    "battery_models": BATTERY_MODELS,
 }
 
 # Column order of the stage tables.

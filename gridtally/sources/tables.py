@@ -9,6 +9,7 @@ downloads per table reads the same way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridtally.sources.schemas import INPUT_SCHEMAS
 
@@ -38,7 +39,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV file with a declared schema; malformed rows fail."""
-    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST",
-                          dateFormat="yyyy-MM-dd")
+def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headed CSV files with the columns of ``schema``, all as text.
+
+    Quotes inside a field are doubled, and a field may hold line breaks. Nothing
+    is converted yet, so a caller can tell a bad value from an empty one.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    return spark.read.csv(path, schema=text, header=True, multiLine=True, escape='"')
