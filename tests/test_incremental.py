@@ -2,11 +2,14 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridtally.operators import metering, readings
-from gridtally.plans.incremental import merge_meter_batches
+from gridtally.plans.incremental import merge_meter_batches, upsert_late_meter_readings
+from gridtally.sources import upsert
 from gridtally.sources.schemas import METER_READINGS, SITES, SOLAR_READINGS
 from gridtally.sources.tables import read_table, stream_table
 from gridtally.streaming import jobs, merges
@@ -98,6 +101,68 @@ def test_second_download_of_a_day_is_merged(spark, scratch):
     assert not diff(rows_of_spark(got), rows_of_spark(expected_slots(spark, feed)), got.columns)
 
 
+def test_merge_interrupted_while_copying_loses_nothing(spark, scratch, monkeypatch):
+    feed = f"{scratch}/feed"
+    rows = meter_rows(8)
+    write_feed(spark, feed, "sites", site_rows(), SITES, "overwrite")
+    write_feed(spark, feed, "meter_readings", rows, METER_READINGS, "overwrite")
+    sites, target = read_table(spark, feed, "sites"), f"{scratch}/slots"
+    half = len(rows) // 2
+    merges.merge_meter_slots(spark, spark.createDataFrame(rows[:half], METER_READINGS), sites, target)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "copy_staged", stop)
+        with pytest.raises(InterruptedError):
+            merges.merge_meter_slots(
+                spark, spark.createDataFrame(rows[half:], METER_READINGS), sites, target)
+    # A copy that stops after deleting the old files leaves a table without them.
+    for bucket in Path(target).glob("month=*/site_bucket=*"):
+        for file in bucket.iterdir():
+            file.unlink()
+        break
+    merges.merge_meter_slots(spark, spark.createDataFrame(rows[:1], METER_READINGS), sites, target)
+    got = spark.read.parquet(target).select(*merges.WIDE_COLUMNS)
+    assert not diff(rows_of_spark(got), rows_of_spark(expected_slots(spark, feed)), got.columns)
+
+
+def test_late_row_leaves_other_buckets_unwritten(spark, scratch):
+    sites = spark.createDataFrame(
+        [(n, "0", "A", "R01", "UTC", None, 4.0, True) for n in range(20)], SITES)
+    start, target = dt.datetime(2025, 10, 1), f"{scratch}/slots"
+    row = lambda site, value: (site, start, "gas", value, start)
+    merges.merge_meter_slots(spark, spark.createDataFrame(
+        [row(n, 2.0) for n in range(20)], METER_READINGS), sites, target)
+    files = lambda: {f for f in Path(target).rglob("*.parquet")}
+    before = files()
+    merges.merge_meter_slots(
+        spark, spark.createDataFrame([row(3, 1.0)], METER_READINGS), sites, target)
+    assert len(before) > 1 and len(before - files()) == 1
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_meter_slots, "meter_readings"), (upsert_late_meter_readings, "meter_readings"),
+    (jobs.stream_monthly_export_totals, "meter_readings"),
+    (jobs.stream_quantities, "meter_readings")])
+def test_called_again_a_job_adds_what_has_arrived(spark, scratch, job, table):
+    feed = f"{scratch}/feed"
+    rows = sorted(meter_rows(9), key=lambda r: r[4])
+    cut = len(rows) // 2
+    write_feed(spark, feed, "sites", site_rows(), SITES, "overwrite")
+    write_feed(spark, feed, "solar_readings", [], SOLAR_READINGS, "overwrite")
+    write_feed(spark, feed, table, rows[:cut], METER_READINGS, "overwrite")
+    job(spark, feed).collect()
+    write_feed(spark, feed, table, rows[cut:], METER_READINGS, "append")
+    got = job(spark, feed)
+    whole = f"{scratch}/whole"
+    write_feed(spark, whole, "sites", site_rows(), SITES, "overwrite")
+    write_feed(spark, whole, "solar_readings", [], SOLAR_READINGS, "overwrite")
+    write_feed(spark, whole, table, rows, METER_READINGS, "overwrite")
+    assert not diff(rows_of_spark(got), rows_of_spark(job(spark, whole)), got.columns)
+
+
 def test_solar_daily_stream(spark, scratch):
     feed = f"{scratch}/feed"
     rnd = random.Random(11)
