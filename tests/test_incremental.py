@@ -107,8 +107,7 @@ def test_merge_interrupted_while_copying_loses_nothing(spark, scratch, monkeypat
     write_feed(spark, feed, "sites", site_rows(), SITES, "overwrite")
     write_feed(spark, feed, "meter_readings", rows, METER_READINGS, "overwrite")
     sites, target = read_table(spark, feed, "sites"), f"{scratch}/slots"
-    half = len(rows) // 2
-    merges.merge_meter_slots(spark, spark.createDataFrame(rows[:half], METER_READINGS), sites, target)
+    merges.merge_meter_slots(spark, spark.createDataFrame(rows[::2], METER_READINGS), sites, target)
 
     def stop(*_):
         raise InterruptedError
@@ -117,7 +116,7 @@ def test_merge_interrupted_while_copying_loses_nothing(spark, scratch, monkeypat
         patch.setattr(upsert, "copy_staged", stop)
         with pytest.raises(InterruptedError):
             merges.merge_meter_slots(
-                spark, spark.createDataFrame(rows[half:], METER_READINGS), sites, target)
+                spark, spark.createDataFrame(rows[1::2], METER_READINGS), sites, target)
     # A copy that stops after deleting the old files leaves a table without them.
     for bucket in Path(target).glob("month=*/site_bucket=*"):
         for file in bucket.iterdir():
