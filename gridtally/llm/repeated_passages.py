@@ -118,6 +118,10 @@ def _possible_repeats(length: int, cells: int, sketch):
     def combine(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         window, doc, copy, start = (np.concatenate(c) for c in zip(*held))
         order = np.lexsort((start, copy, doc, window))
+        # Rows that repeat as a whole bring the same windows at the same places: one of each counts.
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([np.diff(c[order]) != 0 for c in (window, doc, copy, start)], axis=0)
+        order = order[new]
         first = np.ones(len(order), bool)
         first[1:] = window[order][1:] != window[order][:-1]
         alone, known = order[first], np.sort(order[~first])

@@ -35,6 +35,14 @@ def test_repeats_match_a_scan_of_all_windows(spark):
         assert got == sorted(want + want[:2])
 
 
+def test_whole_rows_repeated_in_one_partition_keep_the_first_place(spark):
+    rows = [(1, "a b c d e f", 0, ""), (1, "a b c d e f", 0, ""), (2, "x a b c d", 0, ""), (None, "p q r s p q r s", 0, ""),
+            (None, "p q r s p q r s", 0, "")]
+    got = strip_repeats(spark.createDataFrame(rows, SCHEMA).coalesce(1), 4, 1 << 13).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in got) == [
+        (0, "p q r s"), (0, "p q r s"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "x")]
+
+
 def test_empty_table_and_missing_ids(spark):
     assert strip_repeats(spark.createDataFrame([], SCHEMA), sketch_cells=1 << 13).collect() == []
     rows = [(None, "a b c d", 0, ""), (1, "a b c d", 0, "")]
