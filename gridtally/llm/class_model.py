@@ -1,9 +1,11 @@
 """A class-based bigram language model, learned from all training documents.
 
-Exchange clustering puts words into classes: it moves one word at a time to the
-class that makes the training text likeliest, until no move helps. A text's
-probability is then that of its classes following each other, times that of each
-word in its class. Words are lower-cased (A-Z) and a text ends with an end token.
+Exchange clustering finds the classes to start from: it moves the most frequent words
+one at a time, and all others by their endings, to the class that makes the training
+text likeliest. Then every word of the corpus, however rare, chooses the class that
+suits its own neighbours best, in a few rounds. A text's probability is that of its
+classes following each other, times that of each word in its class. Words are
+lower-cased (A-Z) and a text ends with an end token.
 """
 
 from __future__ import annotations
@@ -20,11 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLASSES = 64
-# Words that move between classes on their own. All others move together with those
-# that share their last two bytes (by hash), so every word of the corpus has a class.
+# Words that have a starting class of their own. All others start in one class with those
+# that share their last two bytes (by hash), and so do words that training never saw.
 OWN_WORDS = 768
 ENDINGS = 255
-# Frequent words whose counts every task holds; the counts of all others are joined.
+# Rounds in which every word chooses its class anew.
+ROUNDS = 2
+# Frequent words whose counts and classes every task holds; those of all others are joined.
+# As neighbours of a word that chooses, the others stand for their endings.
 KNOWN_WORDS = 200_000
 SMOOTHING = 0.1
 END = b""
@@ -82,21 +87,119 @@ def _count_pairs(known):
                 # The end token of one text stands before the next text's first word.
                 before = np.concatenate([[0], found[:-1]])
                 total += np.bincount(before * UNITS + found, minlength=UNITS * UNITS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "count"])
+        yield _pair_rows(total)
 
     return count
 
 
-def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens and distinct words by ending, of words that no task knows."""
-    count, distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
-    for batch in batches:
-        ending = np.array([zlib.crc32(w[-2:]) % ENDINGS for w in batch.column(0).to_pylist()], int)
-        np.add.at(count, ending, batch.column(1).to_numpy())
-        distinct += np.bincount(ending, minlength=ENDINGS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(ENDINGS)), pa.array(count), pa.array(distinct)],
-                                     ["ending", "count", "words"])
+def _contexts(model, classes: int):
+    """How often each word stands before (0 to classes - 1) and after each class.
+
+    A count and its context are one number: count * 2 * classes + context.
+    """
+    def rows(words: list[bytes], place: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.binary()), pa.array(place, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(codes, pa.int64()))],
+            ["word", "place", "codes"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, group = model.value
+        places, width = Places(known), 2 * classes
+        total = np.zeros(len(known) * width, np.int32)
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                texts = [tokens(t) for t in batch.column(0).slice(at, 512).to_pylist()]
+                place = places.of(texts)
+                before = np.concatenate([[0], place[:-1]])
+                ahead, behind = group[place], classes + group[before]
+                held = place < places.known
+                np.add.at(total, place[held] * width + behind[held], np.int32(1))
+                held = before < places.known
+                np.add.at(total, before[held] * width + ahead[held], np.int32(1))
+                rare = np.flatnonzero(place >= places.known)
+                if len(rare):
+                    # An end token follows at the latest, so every word has a next one.
+                    flat = list(chain.from_iterable(texts))
+                    yield rows([flat[i] for i in rare], place[rare], 2 * np.arange(len(rare) + 1),
+                               width + np.stack([ahead[rare + 1], behind[rare]], 1).ravel())
+        for at in range(0, len(known), 10_000):
+            part = total[at * width:(at + 10_000) * width]
+            seen = np.flatnonzero(part)
+            place, first = np.unique(seen // width, return_index=True)
+            yield rows([known[at + i] for i in place], at + place, np.append(first, len(seen)),
+                       part[seen].astype(np.int64) * width + seen % width)
+
+    return count
+
+
+def _counts_of(batch: pa.RecordBatch, classes: int) -> np.ndarray:
+    """Contexts of each word of a batch as a row of counts."""
+    codes, width = batch.column(2), 2 * classes
+    word = np.repeat(np.arange(len(batch)), codes.value_lengths().to_numpy())
+    count, context = np.divmod(codes.flatten().to_numpy(), width)
+    return np.bincount(word * width + context, count, len(batch) * width).reshape(-1, width)
+
+
+def _follow_counts(model, classes: int):
+    """How often each class follows each, from the contexts of all words."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, group = model.value
+        total = np.zeros((classes, classes))
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                part = batch.slice(at, 2048)
+                np.add.at(total, group[part.column(1).to_numpy()], _counts_of(part, classes)[:, :classes])
+        yield _pair_rows(total)
+
+    return add
+
+
+def _pair_rows(total: np.ndarray) -> pa.RecordBatch:
+    total = total.ravel().astype(np.int64)
+    seen = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "count"])
+
+
+def _pair_table(rows: DataFrame, size: int) -> np.ndarray:
+    """The sum of (pair, count) rows as a square table."""
+    found, total = rows.groupBy("pair").agg(F.sum("count").alias("count")).toArrow(), np.zeros(size * size)
+    total[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return total.reshape(size, size)
+
+
+def best_classes(counts: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which each word makes its neighbours likeliest.
+
+    ``counts`` has a row of contexts per word, ``own`` its present class and ``between`` how
+    often classes follow each other. A word's own counts don't speak for its present class.
+    The last class is the end token's and no word's.
+    """
+    classes, left, right = len(between), between.sum(1), between.sum(0)
+    # One more neighbour, spread like those of all words, so that an empty class fits no word well.
+    spread_ahead, spread_behind = right / max(1, right.sum()) + 1e-9, left / max(1, left.sum()) + 1e-9
+    share = lambda n, size, spread: np.log(np.maximum(n, 0) + spread) - np.log(np.maximum(size, 0) + 1)[:, None]
+    fit = counts @ np.concatenate([share(between, left, spread_ahead).T, share(between.T, right, spread_behind).T])
+    ahead, behind = counts[:, :classes], counts[:, classes:]
+    fit[np.arange(len(own)), own] = (
+        (ahead * share(between[own] - ahead, left[own] - ahead.sum(1), spread_ahead)).sum(1)
+        + (behind * share(between.T[own] - behind, right[own] - behind.sum(1), spread_behind)).sum(1))
+    return np.argmax(fit[:, :-1], 1)
+
+
+def _choose(model, between: np.ndarray):
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (_, group), classes = model.value, len(between)
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                part = batch.slice(at, 2048)
+                counts, place = _counts_of(part, classes), part.column(1).to_numpy()
+                best = np.where(place == 0, classes - 1, best_classes(counts, group[place], between))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(counts[:, :classes].sum(1).astype(np.int64)),
+                     pa.array(best, pa.int32())], ["word", "place", "count", "class"])
+
+    return choose
 
 
 def exchange_clustering(pairs: np.ndarray, classes: int, rounds: int = 15) -> np.ndarray:
@@ -146,9 +249,11 @@ def exchange_clustering(pairs: np.ndarray, classes: int, rounds: int = 15) -> np
     return group
 
 
-def _score(model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log_count, group, follow, room = model.value
+def _classify(model, classes: int):
+    """The class of every token, as bytes. Tokens whose class must be joined are listed as
+    ``rare``, and have the number of classes added to the class they get if training never saw them."""
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, group, log_count = model.value
         places = Places(known)
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -156,16 +261,66 @@ def _score(model):
                 texts = [tokens(t) for t in part.column(1).to_pylist()]
                 place = places.of(texts)
                 start = np.concatenate([[0], np.cumsum([len(t) for t in texts])])[:-1]
-                classes = group[place]
-                step = follow[np.concatenate([group[:1], classes[:-1]]), classes] - room[classes]
                 rare = place >= places.known
+                path = np.split((group[place] + classes * rare).astype(np.uint8), start[1:])
                 lists = [[t[i] for i in np.flatnonzero(own)] for t, own in zip(texts, np.split(rare, start[1:]))]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(t) for t in texts], pa.int64()),
+                    part.column(0), part.column(2), pa.array([len(t) for t in texts], pa.int64()),
                     pa.array(np.add.reduceat((~rare).astype(np.int64), start)),
-                    pa.array(np.add.reduceat(log_count[place], start)), pa.array(np.add.reduceat(step, start)),
-                    pa.array(lists, pa.list_(pa.binary()))],
-                    ["doc_id", "n_tokens", "n_known", "counts", "steps", "rare"])
+                    pa.array(np.add.reduceat(log_count[place], start)),
+                    pa.array([p.tobytes() for p in path], pa.binary()), pa.array(lists, pa.list_(pa.binary()))],
+                    ["doc_id", "learned", "n_tokens", "n_known", "counts", "path", "rare"])
+
+    return classify
+
+
+def _fill(classes: int):
+    """Put the joined classes of rare words into the texts' paths."""
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = []
+            for path, found in zip(batch.column("path").to_pylist(), batch.column("rare_classes")):
+                path = np.frombuffer(path, np.uint8).copy()
+                rare = np.flatnonzero(path >= classes)
+                path[rare] -= classes
+                if found.is_valid and len(found.values):
+                    at, joined = (found.values.field(i).to_numpy() for i in range(2))
+                    path[rare[at]] = joined
+                paths.append(path.tobytes())
+            at = batch.schema.get_field_index("path")
+            yield batch.set_column(at, "path", pa.array(paths, pa.binary())).select(
+                [n for n in batch.schema.names if n != "rare_classes"])
+
+    return fill
+
+
+def _steps(batch: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class before each token of a batch of paths, its own class, and where texts start."""
+    paths = batch.column("path").to_pylist()
+    own = np.frombuffer(b"".join(paths), np.uint8).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum([len(p) for p in paths])])[:-1].astype(np.int64)
+    return np.concatenate([[end], own[:-1]]), own, start
+
+
+def _count_steps(classes: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            before, own, _ = _steps(batch, classes - 1)
+            total += np.bincount(before * classes + own, minlength=classes * classes)
+        yield _pair_rows(total)
+
+    return count
+
+
+def _score(follow: np.ndarray, room: np.ndarray):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                before, own, start = _steps(batch, len(room) - 1)
+                steps = np.add.reduceat(follow[before, own] - room[own], start)
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "n_tokens", "n_known", "counts")),
+                                                  pa.array(steps)], ["doc_id", "n_tokens", "n_known", "counts", "steps"])
 
     return score
 
@@ -177,10 +332,12 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     training), train_tokens, base_score (of a smoothed unigram model), score and
     perplexity; scores are base-10 logarithms of the text's probability. Null and
     empty texts have only the end token. Where ``held_out`` is null, the row isn't
-    learned from. Repeated rows count each; other columns are ignored.
+    learned from. Repeated rows count each; other columns are ignored. There can be
+    up to 128 ``classes``.
     """
     spark = documents.sparkSession
-    learned = documents.where(~F.coalesce(held_out, F.lit(True))).select(F.col("text").cast("string"))
+    learn = ~F.coalesce(held_out, F.lit(True))
+    learned = documents.where(learn).select(F.col("text").cast("string"))
     words = (learned.mapInArrow(_count_words, "word binary, count long")
              .groupBy("word").agg(F.sum("count").alias("count")).checkpoint())
     end = F.lit(END)
@@ -195,39 +352,45 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     ends = words.where(F.col("word") == end).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     counts = np.array([ends, *frequent["count"].to_pylist()], float)
 
-    pairs = np.zeros(UNITS * UNITS)
-    found = (learned.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known)), "pair long, count long")
-             .groupBy("pair").agg(F.sum("count").alias("count")).toArrow())
-    pairs[found["pair"].to_numpy()] = found["count"].to_numpy()
-    pairs = pairs.reshape(UNITS, UNITS)
-    unit_class = exchange_clustering(pairs, classes)
-    group = unit_class[Places(known).units()]
-
-    # Tokens and distinct words of each class, from known words and from the endings of others.
-    rest = (words.where((F.col("count") < least) & (F.col("word") != end))
-            .mapInArrow(_count_units, "ending long, count long, words long")
-            .groupBy("ending").agg(F.sum("count").alias("count"), F.sum("words").alias("words")).toArrow())
-    ending = len(known) + rest["ending"].to_numpy()
-    sizes = (np.bincount(group[:len(known)], counts, classes) + np.bincount(group[ending], rest["count"].to_numpy(), classes))
-    kinds = np.bincount(group[:len(known)], minlength=classes) + np.bincount(group[ending], rest["words"].to_numpy(), classes)
-    member = np.eye(classes)[unit_class]
-    follow = member.T @ pairs @ member + SMOOTHING
-    follow = np.log10(follow / follow.sum(1, keepdims=True))
-    room = np.log10(sizes + SMOOTHING * (kinds + 1))
-    log_count = np.concatenate([np.log10(counts + SMOOTHING), np.zeros(ENDINGS)])
-    model = spark.sparkContext.broadcast((known, log_count, group, follow, room))
+    pairs = _pair_table(learned.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known)), "pair long, count long"), UNITS)
+    group = exchange_clustering(pairs, classes)[Places(known).units()]
+    for _ in range(ROUNDS):
+        model = spark.sparkContext.broadcast((known, group))
+        contexts = (learned.mapInArrow(_contexts(model, classes), "word binary, place long, codes array<long>")
+                    .groupBy("word", "place").agg(F.flatten(F.collect_list("codes")).alias("codes")).checkpoint())
+        between = _pair_table(contexts.mapInArrow(_follow_counts(model, classes), "pair long, count long"), classes)
+        chosen = contexts.mapInArrow(_choose(model, between), "word binary, place long, count long, class int").checkpoint()
+        found = chosen.where(F.col("place") < len(known)).select("place", "class").toArrow()
+        group = group.copy()
+        group[found["place"].to_numpy()] = found["class"].to_numpy()
 
-    scored = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(_score(model), "doc_id long, n_tokens long, n_known long, counts double, steps double,"
-                                         " rare array<binary>")
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
+    log_count = np.concatenate([np.log10(counts + SMOOTHING), np.zeros(ENDINGS)])
+    model = spark.sparkContext.broadcast((known, group, log_count))
+    columns = "doc_id long, learned boolean, n_tokens long, n_known long, counts double, path binary"
+    classified = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learn.alias("learned"))
+                  .mapInArrow(_classify(model, classes), f"{columns}, rare array<binary>")
+                  .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    others = chosen.where(F.col("place") >= len(known)).select("word", "count", "class")
+    rare = (classified.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word", "left")
             .groupBy("row").agg(F.count("count").alias("rare_known"),
-                                F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_counts")))
-    seen = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
+                                F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_counts"),
+                                F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("rare_classes")))
+    paths = (classified.join(rare, "row", "left").select(
+        "doc_id", "learned", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))).alias("counts"), "path", "rare_classes")
+        .mapInArrow(_fill(classes), columns).checkpoint())
+
+    follow = _pair_table(paths.where("learned").select("path").mapInArrow(_count_steps(classes), "pair long, count long"), classes)
+    # Distinct words of each class.
+    rest = others.groupBy("class").agg(F.count("*").alias("words")).toArrow()
+    kinds = np.bincount(group[:len(known)], minlength=classes)
+    kinds[rest["class"].to_numpy()] += rest["words"].to_numpy()
+    room = np.log10(follow.sum(0) + SMOOTHING * (kinds + 1))
+    follow = follow + SMOOTHING
+    follow = np.log10(follow / follow.sum(1, keepdims=True))
     every = math.log10(totals.tokens + SMOOTHING * (totals.words + 1))
-    return (scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (seen - F.col("n_tokens") * every).alias("base_score"), (seen + F.col("steps")).alias("score"))
-        .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
+    return (paths.mapInArrow(_score(follow, room), "doc_id long, n_tokens long, n_known long, counts double, steps double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
+                    (F.col("counts") - F.col("n_tokens") * every).alias("base_score"),
+                    (F.col("counts") + F.col("steps")).alias("score"))
+            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

@@ -46,6 +46,21 @@ def test_probabilities_of_what_may_follow_sum_to_one(spark):
     assert sum(10 ** s for s in {round(r.score, 12) for r in got}) < 1
 
 
+@pytest.mark.parametrize("known_words", [1000, 200_000])
+def test_rare_words_have_classes_of_their_own_contexts(spark, monkeypatch, known_words):
+    # Made-up words of two kinds that alternate. All end alike; the last 150 of each kind are rare.
+    monkeypatch.setattr(model, "KNOWN_WORDS", known_words)
+    rng = random.Random(3)
+    pick = lambda kind: f"{kind}{rng.choice([rng.randrange(450), rng.randrange(450), rng.randrange(600)])}ing"
+    texts = [" ".join(pick(k) for _ in range(6) for k in "ab") for _ in range(3000)]
+    right = [" ".join(f"{k}{rng.randrange(450, 600)}ing" for _ in range(6) for k in "ab") for _ in range(20)]
+    wrong = [" ".join(t.split()[i] for i in (0, 2, 4, 6, 8, 10, 1, 3, 5, 7, 9, 11)) for t in right]
+    table = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts + right + wrong)], SCHEMA)
+    got = {r.doc_id: r.score for r in model.score_texts(table, F.col("doc_id") >= len(texts), classes=4).collect()}
+    for i in range(len(texts), len(texts) + 20):
+        assert got[i] > got[i + 20] + 5
+
+
 def test_exchange_finds_the_best_classes():
     rng = np.random.default_rng(0)
     pairs = rng.integers(0, 3, (7, 7))
