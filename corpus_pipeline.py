@@ -8,31 +8,41 @@ stage before it kept. ``run`` writes each result as Parquet under the session's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import exact_copies, jobs, mixing, packing, similar_texts
 from gridtally.session import new_run_dir
 
 
+def _one_row_each(docs: DataFrame, chosen: DataFrame, text_hash: Column) -> DataFrame:
+    """One row of ``docs`` for each doc_id and text_hash in ``chosen``.
+
+    A doc_id may be missing or repeated, so it doesn't name a row by itself. Rows that
+    agree in both are reduced to one before they are moved.
+    """
+    key = F.concat_ws("-", "text_hash", "doc_id").alias("row_key")
+    keyed = docs.withColumn("text_hash", text_hash).select(*docs.columns, key).dropDuplicates(["row_key"])
+    return keyed.join(chosen.select(key), "row_key", "left_semi").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
-    kept = (jobs.score_toxicity(spark, docs, data_dir).where(F.col("score") < jobs.TOXIC_SCORE)
-            .select(F.col("doc_id").alias("kept_id")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    scored = jobs.score_toxicity(spark, docs, data_dir, keep=docs.columns)
+    return scored.where(F.col("score") < jobs.TOXIC_SCORE).drop("score")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_copies.mark_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    kept = exact_copies.mark_copies(docs).where("kept").select("doc_id", F.col("text_sha256").alias("text_hash"))
+    return _one_row_each(docs, kept, F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of similar texts."""
-    kept = (similar_texts.similar_texts(docs).where("doc_id <=> class_id")
-            .select(F.col("doc_id").alias("kept_id")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep the first document of each class of similar texts; those without a doc_id come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.lower(F.hex("text_key")).alias("text_hash"))
+    kept = similar_texts.text_classes(docs).groupBy("component").agg(F.min(order).alias("first"))
+    return _one_row_each(docs, kept.select("first.doc_id", "first.text_hash"), F.md5(F.coalesce("text", F.lit(""))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ Every job is a function of (spark, data_dir), where ``data_dir`` holds one
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
 
 
-def score_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+def score_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str,
+                   keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return toxicity.score_toxicity(documents, labels, _fold(4) != 2)
+    return toxicity.score_toxicity(documents, labels, _fold(4) != 2, keep=keep)
 
 
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:

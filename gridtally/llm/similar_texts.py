@@ -222,6 +222,12 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8, recall: float =
     similar to no other text. A row without a doc_id belongs to its text's class.
     Other columns are ignored.
     """
+    return text_classes(documents, similarity, recall).select("doc_id", "class_id", "links", "copies")
+
+
+def text_classes(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``similar_texts`` with text_key (the MD5 of the text) and component, which names the
+    class even if none of its rows has a doc_id."""
     raw = F.coalesce(F.col("text"), F.lit(""))
     signed = documents.select(F.col("doc_id").cast("long"), F.unhex(F.md5(raw)).alias("text_key"), raw.alias("text")) \
         .mapInArrow(_signatures, "doc_id long, text_key binary, signature binary")
@@ -255,4 +261,4 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8, recall: float =
                  .withColumn("component", F.coalesce("component", "node")).checkpoint())
     first = described.groupBy("component").agg(F.min("first_id").alias("class_id"))
     return (keyed.drop("text").join(described.join(first, "component").drop("first_id"), "text_key")
-            .select("doc_id", "class_id", F.coalesce("links", F.lit(0).cast("long")).alias("links"), "copies"))
+            .select("doc_id", "text_key", "component", "class_id", F.coalesce("links", F.lit(0).cast("long")).alias("links"), "copies"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridtally.llm.recurrent import Adam, gru, gru_back, sigmoid, start_weights
 
@@ -146,7 +147,7 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 4) -> tuple[
     return weights, Evidence(split, toxic).ratio
 
 
-def _score(model):
+def _score(model, keep: Sequence[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, ratio = model.value
         evidence = Evidence([], np.array([0.5]))
@@ -154,7 +155,7 @@ def _score(model):
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part = batch.slice(at, 128)
-                texts = [words_of(t.as_py()) for t in part.column(1)]
+                texts = [words_of(t.as_py()) for t in part.column("text")]
                 x = evidence.inputs([w for t in texts for w in t])
                 x = np.concatenate([x, np.zeros((1, 5), np.float32)])
                 place, text = windows(np.array([len(t) for t in texts]))
@@ -162,14 +163,14 @@ def _score(model):
                 logit[place[:, 0] < 0] = -np.inf  # no words, nothing toxic
                 worst = np.full(len(part), -np.inf)
                 np.maximum.at(worst, text, logit)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sigmoid(worst))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in keep), pa.array(sigmoid(worst))], [*keep, "score"])
 
     return score
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column,
-                   training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Score every whole text from 0 to 1: doc_id, score (one row per input row).
+                   training_texts: int = TRAINING_TEXTS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Score every whole text from 0 to 1: the columns ``keep``, score (one row per input row).
 
     Learns from up to ``training_texts`` rows of each class of ``labels`` (doc_id, toxic)
     for which ``learn`` holds, chosen by a hash of their doc_id. Texts
@@ -184,7 +185,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column,
               .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
     toxic = np.array(sample["toxic"].to_pylist(), float)
     if not 0 < toxic.sum() < len(toxic):
-        return documents.select("doc_id", F.lit(0.0).alias("score"))
+        return documents.select(*keep, F.lit(0.0).alias("score"))
     model = documents.sparkSession.sparkContext.broadcast(train(sample["text"].to_pylist(), toxic))
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(_score(model), "doc_id long, score double"))
+    rows = (documents.select(*dict.fromkeys([*keep, "doc_id", "text"]))
+            .withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}))
+    return rows.mapInArrow(_score(model, keep), T.StructType([*(rows.schema[n] for n in keep), T.StructField("score", T.DoubleType())]))
