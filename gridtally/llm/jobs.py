@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import (class_model, exact_copies, mixing, packing, private_data, repeated_passages,
-                           similar_texts, spot_signatures, toxicity)
+from gridtally.llm import (class_model, exact_copies, mixing, packing, phrases, private_data, repeated_passages,
+                           similar_texts, spot_signatures, toxicity, whitening)
 
 # Texts with at least this score count as toxic.
 TOXIC_SCORE = 0.3
@@ -97,3 +97,13 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in private_data.KINDS],
                         F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_documents(spark, data_dir))
