@@ -4,39 +4,41 @@ The texts are dealt over a few shards, which are scanned in turn, over and over.
 Words are counted from the first scan on. A longer phrase becomes active once both
 phrases that lack its last or its first word have reached the least count, and is
 then counted until every shard has been scanned once. So phrases of several lengths
-are counted in the same scan, and every count is complete.
+are counted in the same scan.
 
-Which phrases have reached the least count is remembered in a table of slots of
-fixed size. Two phrases that share a slot can only make a longer phrase active too
-early. Its count is complete all the same.
+These scans count in a table of slots of fixed size, where phrases may share a slot,
+so a count can be too high, but never too low. One more cycle then counts exactly, and
+by their words, only those phrases whose slots have reached the least count.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm import words
 from gridtally.session import new_run_dir
 
-SHARDS = 4
+SHARDS = 3
 LONGEST = 5
 LEAST_COUNT = 100
-# One byte for each slot is sent to every executor.
-FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 26
+# For each number of words. Every executor gets one byte for each slot, and a task holds four.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 24
+SLOTS_PER_ROW = 1 << 18
+MERGE_TASKS = 4
 NEVER = 255
 NO_LANGUAGE = "und"
 TOP = 2000
 # Phrases spelled out in one batch of results.
 BATCH = 1 << 17
 _PIECE_END = 10
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _CODE = np.arange(256, dtype=np.uint8)
 _CODE[list(b".,;:!?\n\x0b\x0c\r")] = _PIECE_END
 _CODE[65:91] += 32
@@ -71,97 +73,137 @@ def _language_code(name: str) -> int:
     return int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "little")
 
 
-def _counted(seen: Broadcast, scan: int, shards: int):
-    """Count the phrases of a shard that are active in this scan.
-
-    ``seen`` gives for each slot the scan in which a phrase of that slot reached the
-    least count. A row with words = 0 counts all words of a language.
+@dataclass
+class Found:
+    """The phrases of one length in a slice of texts."""
+
+    length: int
+    start: np.ndarray       # of each phrase, its first word
+    code: np.ndarray        # 64 bits of its words and language
+    slot: np.ndarray
+    begun: np.ndarray       # the scan in which both of its shorter phrases had the least count
+
+
+def _phrases(languages: pa.DictionaryArray, part: words.Words, reached: np.ndarray) -> Iterator[Found]:
+    """All phrases of 1 to 5 words within pieces whose shorter phrases have reached the least count."""
+    salt = np.array([_language_code(name) for name in languages.dictionary.to_pylist()], np.uint64)
+    text = np.repeat(np.arange(part.texts), np.diff(part.bounds))
+    piece = np.cumsum(part.data == _PIECE_END)[part.start] + text
+    start, spelled = np.arange(len(text)), salt[languages.indices.to_numpy()[part.first + text]]
+    begun = np.full(len(text), -1)
+    for length in range(1, LONGEST + 1):
+        spelled = spelled * _STEP + part.hash[start + length - 1]
+        code = words.mix(spelled)
+        slot = (code & np.uint64(reached.shape[1] - 1)).astype(np.int64)
+        yield Found(length, start, code, slot, begun)
+        # A phrase goes on to the next word if that makes one of known phrases within the piece.
+        since = np.full(len(text) + 1, NEVER, np.uint8)
+        since[start] = reached[length - 1, slot]
+        begun = np.maximum(since[start], since[start + 1]).astype(int)
+        goes_on = np.flatnonzero(begun < NEVER)
+        goes_on = goes_on[piece[start[goes_on]] == piece[start[goes_on] + length]]
+        start, spelled, begun = start[goes_on], spelled[goes_on], begun[goes_on]
+
+
+def _packed(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ranges of slots with any count, compressed; most counts are 0."""
+    ranges = counts.reshape(-1, min(counts.shape[1], SLOTS_PER_ROW))
+    used = np.flatnonzero(ranges.any(1)).astype(np.int32)
+    packed = [pa.compress(ranges[i].tobytes(), "zstd", asbytes=True) for i in used]
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], ["place", "counts"])
+
+
+def _add(total: np.ndarray, place: int, packed: bytes, least: int) -> None:
+    """Add packed counts to their range of ``total``; no count goes beyond ``least``."""
+    ranges = total.reshape(-1, min(total.shape[1], SLOTS_PER_ROW))
+    counts = np.frombuffer(pa.decompress(packed, ranges[0].nbytes, "zstd"), total.dtype)
+    ranges[place] = np.minimum(ranges[place] + counts, least)
+
+
+def reached_slots(texts: DataFrame, slots: int, least: int, shards: int) -> np.ndarray:
+    """Scan the shards in turn until every active phrase has been through all of them.
+
+    Returns, for each number of words and each slot, the scan in which its phrases
+    reached the least count, or NEVER.
     """
+    spark = texts.sparkSession
+    small = np.min_scalar_type(2 * least)
+    reached, total = np.full((LONGEST, slots), NEVER, np.uint8), np.zeros((LONGEST, slots), small)
+    scan = last = 0
+    while scan < shards or scan <= last + shards:
+        seen = spark.sparkContext.broadcast(reached)
 
-    def rows(language, length, slot, phrase, counts):
-        return pa.RecordBatch.from_arrays(
-            [language.cast(pa.string()), pa.array(np.full(len(counts), length, np.int32)), pa.array(slot.astype(np.int32)),
-             phrase, pa.array(counts.astype(np.int64))], ["lang", "words", "slot", "phrase", "count"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = seen.value
-        slots = np.uint64(len(reached) - 1)
-        for batch in batches:
-            languages = batch.column(0).dictionary_encode()
-            language, names = languages.indices.to_numpy(), languages.dictionary
-            salt = np.array([_language_code(name) for name in names.to_pylist()], np.uint64)
-            for part in words.slices(_in_pieces(batch.column(1))):
-                if not len(part.hash):
-                    continue
-                piece = np.cumsum(part.data == _PIECE_END)[part.start]
-                of = np.repeat(language[part.first:part.first + part.texts], np.diff(part.bounds))
-                if scan < shards:
-                    yield rows(names, 0, np.zeros(len(names)), pa.array([""] * len(names)), np.bincount(of, minlength=len(names)))
-                since = None
-                for length in range(1, LONGEST + 1):
-                    code, start = part.windows(length)
-                    code = code ^ salt[of[start]]
-                    slot = (code & slots).astype(np.int64)
-                    if length == 1:
-                        active = np.full(len(start), scan < shards)
-                    else:
-                        begun = np.maximum(since[start], since[start + 1]).astype(int)
-                        active = (begun < scan) & (scan <= begun + shards) & (piece[start] == piece[start + length - 1])
-                    since = np.full(len(part.hash) + 1, NEVER, np.uint8)
-                    since[start] = reached[slot]
-                    active = np.flatnonzero(active)
-                    _, first, counts = np.unique(code[active], return_index=True, return_counts=True)
-                    for begin in range(0, len(first), BATCH):
-                        at = active[first[begin:begin + BATCH]]
-                        yield rows(names.take(pa.array(of[start[at]])), length, slot[at],
-                                   _spelled(part, start[at], length), counts[begin:begin + BATCH])
-
-    return count
+        def count(batches, seen=seen, scan=scan):
+            counts = np.zeros((LONGEST, slots), np.uint32)
+            for batch in batches:
+                languages = batch.column(0).dictionary_encode()
+                for part in words.slices(_in_pieces(batch.column(1))):
+                    for found in _phrases(languages, part, seen.value):
+                        # Each phrase is counted for one full cycle.
+                        active = found.slot[(found.begun < scan) & (scan <= found.begun + shards)]
+                        np.add.at(counts[found.length - 1], active, 1)
+            yield from _packed(np.minimum(counts, least).astype(small))
+
+        def merge(batches):
+            counts = np.zeros((LONGEST, slots), small)
+            for batch in batches:
+                for place, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                    _add(counts, place, packed, least)
+            yield from _packed(counts)
+
+        schema = "place int, counts binary"
+        for place, packed in (texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == scan % shards).mapInArrow(count, schema)
+                              .repartition(MERGE_TASKS).mapInArrow(merge, schema).toLocalIterator()):
+            _add(total, place, packed, least)
+        new = (total >= least) & (reached == NEVER)
+        reached = np.where(new, np.uint8(scan), reached)
+        if new[:-1].any():  # the longest phrases make no others active
+            last = scan
+        seen.unpersist()
+        scan += 1
+    return reached
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:
     """Count the phrases of 1 to 5 words that occur at least ``least`` times in a language.
 
     Returns lang, words, phrase, count. A row with words = 0 holds the number of all
-    word occurrences of its language.
+    word occurrences of its language. ``documents`` is read once per scan, so it should be
+    a stored table. A text's hash decides its shard.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "phrases")
-    (documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                      F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-     .write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts"))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    # A word takes two bytes or more, so no more phrases than this can reach the least count.
-    phrases = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * LONGEST // (2 * least)
-    slots = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << phrases.bit_length()))
-    reached = np.full(slots, NEVER, np.uint8)
-
-    key = ["lang", "words", "slot", "phrase"]
-    complete, unfinished, scan, last = [], None, 0, 0
-    while scan < shards or scan <= last + shards:
-        seen = spark.sparkContext.broadcast(reached)
-        counts = (texts.where(F.col("shard") == scan % shards).select("lang", "text")
-                  .mapInArrow(_counted(seen, scan, shards), "lang string, words int, slot int, phrase string, count long")
-                  .groupBy(*key).agg(F.sum("count").alias("count")).withColumn("since", F.lit(scan)))
-        if unfinished is not None:
-            counts = (counts.unionByName(unfinished).groupBy(*key)
-                      .agg(F.sum("count").alias("count"), F.min("since").alias("since")))
-        counts.write.parquet(f"{folder}/counts/{scan}")
-        counts = spark.read.parquet(f"{folder}/counts/{scan}")
-        # Once all shards have been scanned since a phrase was first met, its count is complete.
-        finished = F.col("since") + shards - 1 <= scan
-        unfinished = counts.where(~finished)
-        complete.append(counts.where(finished))
-        new = (counts.where((F.col("count") >= least) & F.col("words").between(1, LONGEST - 1))
-               .select("slot").distinct().toPandas()["slot"].to_numpy())
-        new = new[reached[new] == NEVER]
-        if len(new):
-            reached = reached.copy()
-            reached[new], last = scan, scan
-        scan += 1
-    # What was first met in one of the last scans has been through all shards as well.
-    found = reduce(DataFrame.unionByName, complete, unfinished)
-    return found.where((F.col("count") >= least) | (F.col("words") == 0)).select("lang", "words", "phrase", "count")
+    texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    # With this many slots, rare phrases seldom fill one together.
+    size = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    slots = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (size // (4 * least)).bit_length()))
+    seen = spark.sparkContext.broadcast(reached_slots(texts, slots, least, shards))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = batch.column(0).dictionary_encode()
+            names = languages.dictionary.cast(pa.string())
+            for part in words.slices(_in_pieces(batch.column(1))):
+                of = np.repeat(languages.indices.to_numpy()[part.first:part.first + part.texts], np.diff(part.bounds))
+                yield _rows(names, 0, pa.array([""] * len(names)), np.bincount(of, minlength=len(names)))
+                for found in _phrases(languages, part, seen.value):
+                    some = np.flatnonzero(seen.value[found.length - 1, found.slot] < NEVER)
+                    _, first, counts = np.unique(found.code[some], return_index=True, return_counts=True)
+                    for begin in range(0, len(first), BATCH):
+                        start = found.start[some[first[begin:begin + BATCH]]]
+                        yield _rows(names.take(pa.array(of[start])), found.length, _spelled(part, start, found.length),
+                                    counts[begin:begin + BATCH])
+
+    (texts.mapInArrow(count, "lang string, words int, phrase string, count long")
+     .groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+     .where((F.col("count") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/counts"))
+    return spark.read.parquet(f"{folder}/counts")
+
+
+def _rows(language: pa.Array, length: int, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [language, pa.array(np.full(len(counts), length, np.int32)), phrase, pa.array(counts.astype(np.int64))],
+        ["lang", "words", "phrase", "count"])
 
 
 def _without_first(phrase: Column, taken: Column) -> Column:
