@@ -29,8 +29,8 @@ SHARDS = 3
 LONGEST = 5
 LEAST_COUNT = 100
 # For each number of words. Every executor gets one byte for each slot, and a task holds four.
-FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 24
-SLOTS_PER_ROW = 1 << 18
+MOST_SLOTS = 1 << 24
+SLOTS_PER_ROW = 1 << 16
 MERGE_TASKS = 4
 NEVER = 255
 NO_LANGUAGE = "und"
@@ -81,7 +81,7 @@ class Found:
     start: np.ndarray       # of each phrase, its first word
     code: np.ndarray        # 64 bits of its words and language
     slot: np.ndarray
-    begun: np.ndarray       # the scan in which both of its shorter phrases had the least count
+    begun: np.ndarray       # the scan in which all of its shorter phrases had the least count
 
 
 def _phrases(languages: pa.DictionaryArray, part: words.Words, reached: np.ndarray) -> Iterator[Found]:
@@ -94,11 +94,12 @@ def _phrases(languages: pa.DictionaryArray, part: words.Words, reached: np.ndarr
     for length in range(1, LONGEST + 1):
         spelled = spelled * _STEP + part.hash[start + length - 1]
         code = words.mix(spelled)
-        slot = (code & np.uint64(reached.shape[1] - 1)).astype(np.int64)
+        slot = (code % np.uint64(reached.shape[1])).astype(np.int64)
         yield Found(length, start, code, slot, begun)
         # A phrase goes on to the next word if that makes one of known phrases within the piece.
         since = np.full(len(text) + 1, NEVER, np.uint8)
-        since[start] = reached[length - 1, slot]
+        # Other phrases may have filled its slot before it was counted itself.
+        since[start] = np.maximum(reached[length - 1, slot], np.maximum(begun, 0))
         begun = np.maximum(since[start], since[start + 1]).astype(int)
         goes_on = np.flatnonzero(begun < NEVER)
         goes_on = goes_on[piece[start[goes_on]] == piece[start[goes_on] + length]]
@@ -139,8 +140,9 @@ def reached_slots(texts: DataFrame, slots: int, least: int, shards: int) -> np.n
                 languages = batch.column(0).dictionary_encode()
                 for part in words.slices(_in_pieces(batch.column(1))):
                     for found in _phrases(languages, part, seen.value):
-                        # Each phrase is counted for one full cycle.
+                        # Each phrase is counted for one full cycle, or until its slot has the least count.
                         active = found.slot[(found.begun < scan) & (scan <= found.begun + shards)]
+                        active = active[seen.value[found.length - 1, active] == NEVER]
                         np.add.at(counts[found.length - 1], active, 1)
             yield from _packed(np.minimum(counts, least).astype(small))
 
@@ -176,7 +178,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # With this many slots, rare phrases seldom fill one together.
     size = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    slots = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (size // (4 * least)).bit_length()))
+    slots = min(MOST_SLOTS, (size // (2 * least) // SLOTS_PER_ROW + 1) * SLOTS_PER_ROW)
     seen = spark.sparkContext.broadcast(reached_slots(texts, slots, least, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,19 +9,25 @@ from gridtally.llm import phrases
 SCHEMA = "doc_id long, text string, lang string, phrase string, count int"
 
 
-def expected(rows, least, top):
-    counts, totals = {}, Counter()
+def every_phrase(rows):
+    """Occurrences of each (lang, phrase) of up to 5 words, and of all words of each lang."""
+    counts, totals = Counter(), Counter()
     for _, text, lang, *_ in rows:
         lang = lang or "und"
         lower = re.sub("[A-Z]", lambda c: c[0].lower(), text or "")
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower):
             own = re.findall(r"[^\x20\x09]+", piece)
             totals[lang] += len(own)
-            for length in range(1, 6):
-                counts.setdefault(lang, Counter()).update(
-                    tuple(own[i:i + length]) for i in range(len(own) - length + 1))
+            counts.update((lang, " ".join(own[i:i + length])) for length in range(1, 6)
+                          for i in range(len(own) - length + 1))
+    return counts, totals
+
+
+def expected(rows, least, top):
+    counts, totals = every_phrase(rows)
     found = []
-    for lang, f in counts.items():
+    for lang in totals:
+        f = {tuple(p.split(" ")): count for (of, p), count in counts.items() if of == lang}
         candidates = [p for p in f if len(p) > 1 and f[p] >= least]
         inside = {p[i:j] for p in candidates for i in range(len(p)) for j in range(i + 2, len(p) + 1)
                   if j - i < len(p) and f[p] >= f[p[i:j]]}
@@ -50,12 +56,14 @@ def test_matches_counting_every_phrase(spark, least, top):
     assert sorted(map(tuple, found.collect())) == expected(rows, least, top)
 
 
-def test_shared_slots_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "FEWEST_SLOTS", 8)
-    monkeypatch.setattr(phrases, "MOST_SLOTS", 8)
-    rows = corpus()
-    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA), 20, 100)
-    assert sorted(map(tuple, found.collect())) == expected(rows, 20, 100)
+@pytest.mark.parametrize("slots", [8, 500])
+def test_shared_slots_change_nothing(spark, monkeypatch, slots):
+    """A phrase in one text only needs a cycle for each of its words, while others fill its slots early."""
+    monkeypatch.setattr(phrases, "MOST_SLOTS", slots)
+    rows = corpus() + [(900 + i, f"{word} " * 40, "en", "", 0) for i, word in enumerate("cdefghijklmnopqrstuvw")]
+    found = phrases.phrase_counts(spark.createDataFrame(rows, SCHEMA), 30)
+    found = {(r["lang"], r["phrase"]): r["count"] for r in found.where("words > 0").collect()}
+    assert found == {key: count for key, count in every_phrase(rows)[0].items() if count >= 30}
 
 
 def test_products_beyond_64_bits_are_exact(spark):
