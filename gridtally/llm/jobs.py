@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import (class_model, exact_copies, mixing, packing, phrases, private_data, repeated_passages,
-                           similar_texts, spot_signatures, toxicity, whitening)
+from gridtally.llm import (class_model, exact_copies, mixing, near_copies, packing, phrases, private_data,
+                           repeated_passages, similar_texts, spot_signatures, toxicity, whitening)
 
 # Texts with at least this score count as toxic.
 TOXIC_SCORE = 0.3
@@ -99,6 +99,11 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_join("spans", ",").alias("spans"))
 
 
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85% of their shingles, and which of each stays."""
+    return near_copies.mark_near_copies(_documents(spark, data_dir))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight strongest whitened components of every embedding."""
     return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.llm.hot_keys import join_spread
 from gridtally.session import new_run_dir
 
 STEPS = 1024
@@ -22,9 +23,6 @@ OFFSET = 100_000
 # Entries beyond this can't be coded and summed exactly.
 LARGEST_ENTRY = 2.0 ** 40
 MERGE_TASKS = 8
-# A vector with more than this share of all rows has its rows spread over several tasks.
-# No more than 1 / HOT_SHARE vectors can have it, which bounds what is broadcast.
-HOT_SHARE = 1 / 1000
 RESULT = ("vec_id long, component int, n long, deviation long, whitened double, "
           "explained double, identity_error double")
 
@@ -146,13 +144,7 @@ def whiten(rows: DataFrame, components: int = 8, count_copies: bool = True) -> D
     identity_error = float(error.max()) if varies.any() else None
     explained = [float(v / trace) if trace > 0 else None for v in np.maximum(variance, 0)]
 
-    all_rows = table.agg(F.sum("copies")).first()[0]
-    slices = F.ceil(F.col("copies") / F.lit(all_rows * HOT_SHARE)).cast("int")
-    hot = table.where(slices > 1).select("name", "name2", slices.alias("slices"))
-    placed = (vectors.select("vec_id", *names).join(F.broadcast(hot), ["name", "name2"], "left")
-              .withColumn("slice", F.pmod(F.monotonically_increasing_id(), F.coalesce("slices", F.lit(1))).cast("int")))
-    spread = table.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("copies", "weight")
-    return (placed.join(spread, ["name", "name2", "slice"])
+    return (join_spread(vectors.select("vec_id", *names), table.drop("weight"), ["name", "name2"], "copies")
             .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
                     "whitened", F.array(*map(F.lit, explained))[F.col("place")].cast("double").alias("explained"),
