@@ -1,40 +1,22 @@
-"""Incremental maintenance of stage tables as late and revised downloads arrive.
+"""The wide meter table, kept current as late and revised downloads arrive.
 
-Both jobs keep a progress marker next to their table, so a rerun or a
-restart resumes after the last merged point, and both merge with
-idempotent, key-based partition rewrites (see :mod:`gridtally.sources.upsert`).
+A progress marker next to the table lets a rerun or restart resume after the last
+merged point. Merges are idempotent, key-based partition rewrites (see
+:mod:`gridtally.sources.upsert`).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH
-from gridtally.operators import metering, readings
-from gridtally.operators.scenarios import valid_scenarios
-from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
 from gridtally.session import job_dir
-from gridtally.sources.schemas import FINAL_COLUMNS
-from gridtally.sources.sinks import write_table
-from gridtally.sources.upsert import (
-    PARTITIONS,
-    finish_interrupted_copy,
-    merge_into,
-    read_marker,
-    with_partitions,
-    write_marker,
-)
+from gridtally.sources.upsert import read_marker, write_marker
 from gridtally.streaming import merges
 
-# Fetch time that splits the initial build from the refresh in the refresh job.
-REFRESH_POINT = _dt.datetime(2025, 7, 1, 0, 0, 0)
-
-
-# Late meter downloads into the wide slot table -----------------------------
 
 def merge_meter_batches(spark: SparkSession, meter: DataFrame, sites: DataFrame,
                         target: str, marker: str, until: _dt.date | None = None) -> None:
@@ -66,116 +48,3 @@ def upsert_late_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "upsert_late_meter_readings", data_dir)
     merge_meter_batches(spark, feeds.meter, feeds.sites, f"{out}/slots", f"{out}/last_fetched")
     return spark.read.parquet(f"{out}/slots").select(*merges.WIDE_COLUMNS)
-
-
-# Refresh of the final scenario table ----------------------------------------
-
-def final_table(feeds: Feeds, solar: DataFrame, meter: DataFrame) -> DataFrame:
-    q = stages.combine_quantities(solar, meter, feeds.sites)
-    t = stages.attach_tariffs(q, feeds.sites, feeds.tariff_changes)
-    return stages.evaluate_scenarios(t, feeds.scenarios, feeds.excluded)
-
-
-def touched_site_days(feeds: Feeds, since) -> DataFrame:
-    """Site-days that received inverter or meter rows fetched at or after ``since``."""
-    solar = (readings.valid_readings(feeds.solar.where(F.col("fetched_at") >= F.lit(since)))
-             .select("site_id", "date"))
-    meter = (metering.label_meter_rows(feeds.meter.where(F.col("fetched_at") >= F.lit(since)),
-                                       feeds.sites).select("site_id", "date"))
-    return solar.unionByName(meter).distinct()
-
-
-def recomputed_days(feeds: Feeds, days: DataFrame) -> DataFrame:
-    """Final rows of ``days`` from all their readings, each day as if it were the first."""
-    keys = ["site_id", "date"]
-    solar = (feeds.solar.withColumn("date", F.to_date(readings.parse_reading_time("timeStr")))
-             .join(days, keys, "left_semi"))
-    meter = (metering.label_meter_rows(feeds.meter, feeds.sites)
-             .join(days, keys, "left_semi").select(*feeds.meter.columns))
-    return final_table(feeds, solar.drop("date"), meter)
-
-
-def with_topups(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Add ``day_topup``, what refilled the battery before each eligible day of ``rows``."""
-    days = (rows.where(F.col("hypo_battery_charge_before").isNotNull())
-            .groupBy("site_id", "scenario", "date")
-            .agg(F.min_by("hypo_battery_charge_before", "start_time").alias("full"),
-                 F.max_by("hypo_battery_charge_after", "start_time").alias("closing"),
-                 F.max("hypo_electric_import_battery_topup").alias("booked_topup"),
-                 F.min(F.date_format("start_time", "HH:mm")).alias("first_slot")))
-    first = valid_scenarios(scenarios).select("scenario", "initial_charge").distinct()
-    previous = F.lag("closing").over(Window.partitionBy("site_id", "scenario").orderBy("date"))
-    return (days.withColumn("previous", previous).join(first, "scenario")
-            .withColumn("day_topup", F.col("full") - F.coalesce("previous", "initial_charge")))
-
-
-def refresh_final(spark: SparkSession, feeds: Feeds, target: str, marker: str) -> None:
-    """Bring ``target`` up to date with the downloads since the marker.
-
-    Only the site-days that received rows are recomputed. Closing charges of the
-    other days come from the stored table, and a stored day is rewritten only if
-    its overnight top-up has changed.
-    """
-    finish_interrupted_copy(spark, target)
-    since = read_marker(spark, marker)
-    latest = [feeds.solar.agg(F.max("fetched_at")).first()[0],
-              feeds.meter.agg(F.max("fetched_at")).first()[0]]
-    newest = max((t for t in latest if t is not None), default=since)
-    keys = ["site_id", "date"]
-    write_table(touched_site_days(feeds, since), f"{target}__touched")
-    touched = spark.read.parquet(f"{target}__touched")
-    write_table(recomputed_days(feeds, touched), f"{target}__recomputed")
-    fresh = spark.read.parquet(f"{target}__recomputed")
-    stored = (spark.read.parquet(target).select(*FINAL_COLUMNS)
-              .join(touched.select("site_id").distinct(), "site_id", "left_semi")
-              .join(touched, keys, "left_anti"))
-
-    rows = fresh.unionByName(stored)
-    booked = with_topups(rows, feeds.scenarios)
-    moved = ((F.col("first_slot") == "00:00") & (F.col("day_topup") != F.col("booked_topup")))
-    moved_days = booked.where(moved).select(*keys).distinct()
-    write_table(touched.unionByName(moved_days).distinct(), f"{target}__changed")
-    changed = spark.read.parquet(f"{target}__changed")
-
-    topups = booked.select("site_id", "scenario", "date", "day_topup")
-    at_midnight = F.date_format("start_time", "HH:mm") == "00:00"
-    topup = F.when(at_midnight, F.col("day_topup")).otherwise(
-        F.col("hypo_electric_import_battery_topup"))
-    import_value = (topup * F.lit(TOPUP_PRICE_GBP_PER_KWH)
-                    + (F.col("electric_import_fixed_charge")
-                       + F.col("hypo_electric_import") * F.col("electric_import_charge_per_kwh")))
-    rewritten = (rows.join(changed, keys, "left_semi")
-                 .join(topups, ["site_id", "scenario", "date"], "left")
-                 .withColumns({
-                     "hypo_electric_import_battery_topup": topup,
-                     "hypo_value_gbp_electric_import": import_value,
-                     "hypo_value_gbp_electric_import_less_export":
-                         import_value - F.col("hypo_value_gbp_electric_export")})
-                 .select(*FINAL_COLUMNS))
-    slot = ["site_id", "month", "start_time", "scenario"]
-    combine = {c: F.max(c) for c in FINAL_COLUMNS if c not in slot}
-    merge_into(spark, target, rewritten, slot, combine, replace_keys=changed)
-    write_marker(spark, marker, newest)
-
-
-def build_final_before(spark: SparkSession, feeds: Feeds, target: str, marker: str,
-                       point: _dt.datetime) -> None:
-    """Initial state: the final table from rows fetched before ``point``."""
-    before = F.col("fetched_at") < F.lit(point)
-    final = final_table(feeds, feeds.solar.where(before), feeds.meter.where(before))
-    write_table(with_partitions(final), target, PARTITIONS)
-    write_marker(spark, marker, point)
-
-
-def refresh_late_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final table, brought up to date with the downloads since the last run.
-
-    The first run builds the table from early downloads and then refreshes it.
-    """
-    feeds = Feeds(spark, data_dir)
-    out = job_dir(spark, "refresh_late_site_days", data_dir)
-    target, marker = f"{out}/final", f"{out}/refreshed_until"
-    if read_marker(spark, marker) is None:
-        build_final_before(spark, feeds, target, marker, REFRESH_POINT)
-    refresh_final(spark, feeds, target, marker)
-    return spark.read.parquet(target).select(*FINAL_COLUMNS)

@@ -11,13 +11,19 @@ from gridtally.sources.tables import read_table
 
 
 class Feeds:
-    """Lazily read raw tables and shared first steps for one data folder."""
+    """Lazily read raw tables and shared first steps for one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``instead`` maps names of tables to other rows for them, such as earlier lists.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.instead = instead or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.instead:
+            return self.instead[name]
         return read_table(self.spark, self.data_dir, name)
 
     @property

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from gridtally import streaming
-from gridtally.plans import battery, incremental, quantities
+from gridtally.plans import battery, incremental, published, quantities
 from tests.compare import diff, rows_of_spark
 from tests.conftest import data_root
 from tests.test_reports import check, raw, wall_clock_meter
@@ -49,7 +49,7 @@ def test_stream_quantities_equal_batch(spark, data_dir):
 
 def test_refresh_late_site_days_equals_full_build(spark):
     data_dir = str(data_root() / "sf0.001")
-    same_rows(incremental.refresh_late_site_days(spark, data_dir),
+    same_rows(published.refresh_late_site_days(spark, data_dir),
               battery.evaluate_scenarios(spark, data_dir))
 
 
