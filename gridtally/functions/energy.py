@@ -35,9 +35,12 @@ def gas_m3_to_kwh(c) -> Column:
 def scenario_label(capacity) -> Column:
     """``'<capacity> kWh battery'`` with the capacity in shortest decimal form.
 
-    ``5.0`` prints as ``5`` and ``2.5`` as ``2.5``: the decimal text of the
-    double with a trailing ``.0`` removed.
+    ``5.0`` prints as ``5``, ``2.5`` as ``2.5`` and ``10000000.0`` as ``10000000``.
     """
     cap = F.col(capacity) if isinstance(capacity, str) else capacity
-    text = F.regexp_replace(cap.cast("string"), r"\.0$", "")
-    return F.concat(text, F.lit(" kWh battery"))
+    text = cap.cast("string")
+    # Very large and small numbers come with an exponent, which a decimal writes out.
+    plain = F.when(text.contains("E"), F.call_function(
+        "format_number", text.try_cast("decimal(38,18)"), F.lit("0.##################")))
+    plain = F.coalesce(plain, text)
+    return F.concat(F.regexp_replace(plain, r"\.0$", ""), F.lit(" kWh battery"))

@@ -4,7 +4,8 @@ A clamped sum is not a window sum: clamping after ``sum().over()`` loses the
 overflow at each step. The balance is therefore folded over each group's
 ordered flows with the built-in ``aggregate`` higher-order function, on
 groups that are one storage-day long (48 half-hours), so the per-group array
-stays small whatever the size of the fleet or the history.
+stays small whatever the size of the fleet or the history. Longer groups go
+through ``long_running_balance``.
 
 Step rule, with balance ``b``, flow ``x`` and capacity ``C``::
 
@@ -14,9 +15,16 @@ Step rule, with balance ``b``, flow ``x`` and capacity ``C``::
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PARTS = {"task": "int", "first": "string", "last": "string", "total": "double", "low": "double",
+          "high": "double", "opening": "double"}
+
 
 def step_after(balance: Column, flow: Column, capacity: Column) -> Column:
     """Balance after one step. Callers guarantee non-NULL inputs."""
@@ -78,3 +86,65 @@ def bounded_running_balance(df: DataFrame, flow: str, capacity: float | Column,
     return (grouped.select(*partition_by, F.inline(steps))
             .select(*partition_by, "item.*", "balance_before", "balance_after",
                     "residual"))
+
+
+def long_running_balance(df: DataFrame, flow: str, capacity: str, opening: str,
+                         partition_by: list[str], order_by: str) -> DataFrame:
+    """``bounded_running_balance`` for groups of any length; no group is held in one place.
+
+    ``capacity`` and ``opening`` are columns that are constant within a group. Adds
+    ``balance_before``, ``balance_after`` and ``residual``. A NULL flow counts as 0.
+
+    Rows are sorted over all tasks, so a long group spans several. One step turns a balance
+    b into ``min(hi, max(lo, b + x))``, and so do several steps in a row, with other bounds.
+    Each task first finds this form for the part of a group that it ends with. From these,
+    one per task, follows the balance that every other task begins with.
+    """
+    key = F.to_json(F.struct(*partition_by), {"ignoreNullFields": "false"})
+    rows = (df.withColumn("_key", key).repartitionByRange("_key", order_by)
+            .sortWithinPartitions("_key", order_by).withColumn("_task", F.spark_partition_id()).checkpoint())
+    steps = ["_task", "_key", F.coalesce(flow, F.lit(0.0)).cast("double").alias("x"),
+             F.col(capacity).cast("double").alias("capacity"), F.col(opening).cast("double").alias("opening")]
+
+    def last_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = now = None
+        total, low, high, start = 0.0, -math.inf, math.inf, 0.0
+        for batch in batches:
+            for task, name, x, top, begin in batch.itertuples(index=False, name=None):
+                if name != now:
+                    first, now = first or name, name
+                    total, low, high, start = 0.0, -math.inf, math.inf, begin
+                total += x
+                low, high = (min(top, max(0.0, bound + x)) for bound in (low, high))
+        if now is not None:
+            yield pd.DataFrame([(task, first, now, total, low, high, start)], columns=list(_PARTS))
+
+    parts = rows.select(*steps).mapInPandas(last_parts, ", ".join(f"{n} {t}" for n, t in _PARTS.items()))
+    begins, name, balance = {}, None, 0.0
+    for part in sorted(parts.collect()):
+        if part["first"] == name:
+            begins[part["task"]] = balance
+        # A task that holds nothing but the group goes on from where the one before ended.
+        goes_on = part["first"] == name and part["last"] == name
+        start = balance if goes_on else part["opening"]
+        balance = min(part["high"], max(part["low"], start + part["total"]))
+        name = part["last"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, balance = None, 0.0
+        for batch in batches:
+            before, after = [], []
+            for task, name, x, top, begin in batch[["_task", "_key", "_x", "_capacity", "_opening"]].itertuples(index=False, name=None):
+                if name != now:
+                    balance = begins.get(task, begin) if now is None else begin
+                    now = name
+                before.append(balance)
+                balance = min(top, max(0.0, balance + x))
+                after.append(balance)
+            yield batch[names].assign(balance_before=before, balance_after=after,
+                                      residual=[b + x - a for b, x, a in zip(before, batch["_x"], after)])
+
+    names = df.columns
+    result = df.withColumns({c: F.lit(0.0) for c in ("balance_before", "balance_after", "residual")}).schema
+    return rows.select(*names, "_task", "_key", steps[2].alias("_x"), steps[3].alias("_capacity"),
+                       steps[4].alias("_opening")).mapInPandas(run, result)

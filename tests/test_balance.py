@@ -1,25 +1,54 @@
 """The clamped storage step and fold."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators.balance import bounded_running_balance, fold_balance
+from gridtally.functions.energy import scenario_label
+from gridtally.operators.balance import bounded_running_balance, fold_balance, long_running_balance
+
+def loop(flows, capacity, opening):
+    """Balance before and after each flow, and what the storage couldn't take or give."""
+    out, balance = [], opening
+    for flow in flows:
+        after = sorted((0.0, balance + flow, capacity))[1]
+        out.append((balance, after, balance + flow - after))
+        balance = after
+    return out
+
+
+def groups(count, longest, seed):
+    rng = random.Random(seed)
+    for g in range(count):
+        capacity = rng.choice([0.0, round(rng.uniform(0.5, 12), 2)])
+        flows = [rng.choice([0.0, round(rng.gauss(0, 4), 3)]) for _ in range(rng.randint(1, longest))]
+        yield g, capacity, round(rng.random() * capacity, 3), flows
+
 
-# (capacity, charge, flow, charge after, residual): single steps of an ideal battery.
-STEPS = [
-    (8, 3, 2.5, 5.5, 0), (8, 3, 7, 8, 2), (8, 3, -1.25, 1.75, 0), (8, 3, -9, 0, -6),
-    (0, 0, 1.5, 0, 1.5), (0, 0, -2.5, 0, -2.5),
-    (8, 3, 0, 3, 0), (8, 3, 5, 8, 0), (8, 3, -3, 0, 0),
-]
+@pytest.mark.parametrize("tasks, function", [(1, "bounded"), (1, "long"), (7, "long")])
+def test_random_storages_match_a_loop(spark, tasks, function):
+    data = list(groups(12, 60, tasks)) + [(99, 6.5, 1.5, [0.7, -0.4, 2.0, -1.9, 0.3] * 800)]
+    rows = [(g, k, x, c, o) for g, c, o, flows in data for k, x in enumerate(flows)]
+    df = spark.createDataFrame(rows, "g int, k int, flow double, c double, o double").repartition(3)
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        if function == "long":
+            found = long_running_balance(df, "flow", "c", "o", ["g"], "k").collect()
+        else:
+            found = [r for g, c, o, _ in data for r in
+                     bounded_running_balance(df.where(F.col("g") == g), "flow", c, o, ["g"], "k").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    got = {(r["g"], r["k"]): (r["balance_before"], r["balance_after"], r["residual"]) for r in found}
+    want = {(g, k): step for g, c, o, flows in data for k, step in enumerate(loop(flows, c, o))}
+    assert len(found) == len(rows) and got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
 
 
-@pytest.mark.parametrize("cap,charge,flow,after,residual", STEPS)
-def test_single_step(spark, cap, charge, flow, after, residual):
-    df = spark.createDataFrame([(1, 0, float(flow))], "g int, k int, flow double")
-    out = bounded_running_balance(df, "flow", float(cap), float(charge), ["g"], "k").first()
-    assert out["balance_before"] == charge
-    assert out["balance_after"] == pytest.approx(after)
-    assert out["residual"] == pytest.approx(residual)
+@pytest.mark.parametrize("capacity, label", [(0.0, "0"), (2.5, "2.5"), (1e7, "10000000"), (5e-4, "0.0005"), (13.5, "13.5")])
+def test_label_is_the_shortest_decimal(spark, capacity, label):
+    assert spark.range(1).select(scenario_label(F.lit(capacity))).first()[0] == f"{label} kWh battery"
 
 
 def test_fold_matches_python_loop_and_keeps_laws(spark):
