@@ -40,6 +40,22 @@ def encoding(path: str):
     return Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@cache
+def steady_encoding(path: str):
+    """The same tokenizer by a slower library, which has no limit on runs of white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text of any length."""
+    try:
+        return encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:  # about a million white-space characters in a row are too many to split
+        return np.array(steady_encoding(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
                  end_token: int = 0) -> DataFrame:
     """Tokenize every text, end it with ``end_token`` and cut it if it is too long.
@@ -47,16 +63,16 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
     Returns doc_id, piece, start, length, ids_crc32. Only documents over
     ``sequence_tokens`` are cut, and then all pieces but the first are full. A null
     text counts as empty: its only token is the end. Every input row is packed,
-    repeated ones too; other columns are ignored.
+    repeated ones too; other columns are ignored. ``tokenizer_path`` is the rank file;
+    a .json file of the same name lies beside it.
     """
     end = np.array([end_token], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoding(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = bpe.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(tokenizer_path, text.as_py() or "").tobytes() + end
                 n = len(ids) // 4
                 start, stop = 0, (n - 1) % sequence_tokens + 1
                 for piece in range(-(-n // sequence_tokens)):

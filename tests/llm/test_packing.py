@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from gridtally.llm.packing import best_fit, pack_documents
+from gridtally.llm.packing import best_fit, pack_documents, token_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 SCHEMA = "doc_id long, text string, length string, piece string"
@@ -59,3 +59,9 @@ def test_packed_documents_hold_all_tokens_without_gaps(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), PATH + ".tiktoken").collect() == []
+
+
+def test_very_long_runs_have_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(PATH + ".json")
+    for text in ("a" + " " * 2_000_000 + "b", "x" * 2_000_000, "\n" * 1_500_000):
+        assert token_ids(PATH + ".tiktoken", text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
