@@ -10,6 +10,9 @@ eligible day's closing charge. The plan therefore packs each site-day into one
 row, finds its closing charges, and passes them on through a window over the
 site's days. Slots are expanded into scenarios last, so what is shuffled does
 not grow with the number of scenarios.
+
+Reports that add up whole days use ``daily_results``. It sends only each day's
+totals through that window and never expands slots.
 """
 
 from __future__ import annotations
@@ -102,6 +105,29 @@ def net_supply(r) -> Column:
     return r["electric_generation"] - r["electric_consumption"]
 
 
+def eligibility_facts() -> list[Column]:
+    """Aggregates over a site-day's slots that ``is_eligible`` needs."""
+    missing = (F.col("electric_import").isNull() | F.col("electric_export").isNull()
+               | F.col("electric_generation").isNull())
+    return [F.max("is_generation_data_available").alias("gen"),
+            F.count_if(missing).alias("missing")]
+
+
+def is_eligible() -> Column:
+    return (F.col("gen") == 1) & ~F.col("excluded") & (F.col("missing") == 0)
+
+
+def before_day(closing: str) -> Column:
+    """The closing charges of the site's previous eligible day, NULL on its first."""
+    earlier = (Window.partitionBy("site_id", "block").orderBy("date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return F.last(closing, ignorenulls=True).over(earlier)
+
+
+def at_midnight() -> Column:
+    return (F.hour("start_time") == 0) & (F.minute("start_time") == 0)
+
+
 def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: DataFrame,
                        topup_price: float = TOPUP_PRICE_GBP_PER_KWH) -> DataFrame:
     """Price every slot, actual and through each valid what-if battery.
@@ -115,26 +141,21 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
     """
     carried = [c for c in TARIFFED_COLUMNS if c in tariffed.columns]
     payload = [c for c in carried if c not in ("site_id", "date", "start_time")]
-    missing = (F.col("electric_import").isNull() | F.col("electric_export").isNull()
-               | F.col("electric_generation").isNull())
     days = tariffed.groupBy("site_id", "date").agg(
         F.sort_array(F.collect_list(F.struct("start_time", *payload))).alias("rows"),
-        F.max("is_generation_data_available").alias("gen"),
-        F.sum(F.when(missing, 1).otherwise(0)).alias("missing"))
+        *eligibility_facts())
     days = exclusion_flags(days, excluded).select(
         "site_id", "date", "rows", F.transform("rows", net_supply).alias("flows"),
-        ((F.col("gen") == 1) & ~F.col("excluded") & (F.col("missing") == 0)).alias("eligible"))
+        is_eligible().alias("eligible"))
 
     # Every eligible day starts full; its closing charge decides the next top-up.
     def closing(s):
         return F.aggregate("flows", s["capacity"],
                            lambda b, x: step_after(b, x, s["capacity"]))
 
-    days = days.crossJoin(scenario_blocks(scenarios)).withColumn(
-        "closing", F.when(F.col("eligible"), F.transform("scenarios", closing)))
-    earlier = (Window.partitionBy("site_id", "block").orderBy("date")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("previous", F.last("closing", ignorenulls=True).over(earlier))
+    days = (days.crossJoin(scenario_blocks(scenarios))
+            .withColumn("closing", F.when(F.col("eligible"), F.transform("scenarios", closing)))
+            .withColumn("previous", before_day("closing")))
 
     expanded = days.select("site_id", "date", "eligible", "rows", "flows", "previous",
                            F.posexplode("scenarios").alias("i", "s"))
@@ -150,8 +171,7 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
                      F.col("charges")[F.col("k")].alias("charge_before"),
                      F.col("charges")[F.col("k") + 1].alias("charge_after")))
 
-    at_midnight = (F.hour("start_time") == 0) & (F.minute("start_time") == 0)
-    topup = F.when(at_midnight, F.col("day_topup")).otherwise(F.lit(0.0))
+    topup = F.when(at_midnight(), F.col("day_topup")).otherwise(F.lit(0.0))
     supply = F.col("electric_generation") - F.col("electric_consumption")
     residual = F.col("charge_before") + supply - F.col("charge_after")
     hypo_export = F.when(residual > 0, residual).otherwise(F.lit(0.0))
@@ -178,3 +198,66 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
     return slots.select(
         *carried, "scenario", *[e.alias(name) for name, e in actual.items()],
         *[F.when(F.col("eligible"), e).alias(name) for name, e in hypo.items()])
+
+
+def full_battery_day(flows: Column, capacity: Column) -> Column:
+    """Run one day's ordered flows through a battery that starts full, and add them up."""
+    zero = F.lit(0.0)
+    start = F.struct(capacity.alias("charge"), capacity.alias("lowest"), zero.alias("given"),
+                     zero.alias("imported"), zero.alias("exported"))
+
+    def step(day, flow):
+        after = step_after(day["charge"], flow, capacity)
+        residual = day["charge"] + flow - after
+        return F.struct(
+            after.alias("charge"), F.least(day["lowest"], after).alias("lowest"),
+            (day["given"] + F.greatest(zero, day["charge"] - after)).alias("given"),
+            (day["imported"] + F.greatest(zero, -residual)).alias("imported"),
+            (day["exported"] + F.greatest(zero, residual)).alias("exported"))
+
+    return F.aggregate(flows, start, step)
+
+
+def daily_results(tariffed: DataFrame, scenarios: DataFrame, excluded: DataFrame,
+                  topup_price: float = TOPUP_PRICE_GBP_PER_KWH) -> DataFrame:
+    """The slots of ``evaluate_scenarios`` added up by site, day and scenario.
+
+    Columns that the final table has too keep their names. ``hypo_battery_charge_after``
+    is the closing charge, ``discharged_kwh`` what the battery gave, and ``emptied`` tells
+    whether it ran empty. ``hypo_*`` and these two are NULL on days that are not eligible,
+    and money is NULL on days without rates, which hold for whole days.
+    """
+    net = "value_gbp_electric_import_less_export"
+    actual = actual_value_columns()[net]
+    flow = F.struct("start_time", (F.col("electric_generation")
+                                   - F.col("electric_consumption")).alias("flow"))
+    days = tariffed.groupBy("site_id", "date").agg(
+        F.sort_array(F.collect_list(flow)).alias("slots"), *eligibility_facts(),
+        F.count_if(at_midnight()).alias("topups"),
+        F.when(F.count(actual) == F.count(F.lit(1)), F.sum(actual)).alias(net),
+        F.sum("electric_import").alias("electric_import"),
+        F.sum("electric_export").alias("electric_export"),
+        F.sum("electric_import_fixed_charge").alias("fixed"),
+        F.max("electric_import_charge_per_kwh").alias("rate"),
+        F.max("electric_export_credit_per_kwh").alias("credit"))
+    totals = F.transform("scenarios", lambda s: full_battery_day(F.col("slots.flow"), s["capacity"]))
+    days = (exclusion_flags(days, excluded).crossJoin(scenario_blocks(scenarios))
+            .withColumn("totals", F.when(is_eligible(), totals))
+            .drop("slots", "gen", "missing", "excluded")
+            .withColumn("closing", F.col("totals.charge"))
+            .withColumn("previous", before_day("closing")))
+    rows = days.select("*", F.posexplode("scenarios").alias("i", "s")).withColumn(
+        "day", F.col("totals")[F.col("i")])
+    charged = F.col("s.capacity") - F.coalesce(F.col("previous")[F.col("i")], F.col("s.initial_charge"))
+    topup = F.when(F.col("day").isNotNull(), charged * F.col("topups"))
+    cost = (topup * F.lit(topup_price) + F.col("fixed") + F.col("day.imported") * F.col("rate")
+            - F.col("day.exported") * F.col("credit"))
+    return rows.select(
+        "site_id", "date", F.trunc("date", "month").alias("month"), "s.scenario",
+        "electric_import", "electric_export", net,
+        topup.alias("hypo_electric_import_battery_topup"),
+        F.col("day.charge").alias("hypo_battery_charge_after"),
+        F.col("day.imported").alias("hypo_electric_import"),
+        F.col("day.exported").alias("hypo_electric_export"),
+        F.col("day.given").alias("discharged_kwh"), (F.col("day.lowest") == 0).alias("emptied"),
+        cost.alias("hypo_value_gbp_electric_import_less_export"))

@@ -11,7 +11,6 @@ from gridtally.plans import stages
 from gridtally.plans.billing import tariffed
 from gridtally.plans.inputs import Feeds
 from gridtally.plans.quantities import meter_wide, quantities
-from gridtally.sources.schemas import TARIFFED_COLUMNS
 
 # Top-up prices compared by the sensitivity job, GBP per kWh.
 TOPUP_PRICES = (0.0, 0.07, 0.15, 0.30)
@@ -22,25 +21,19 @@ HYPO_NET = "hypo_value_gbp_electric_import_less_export"
 ACTUAL_NET = "value_gbp_electric_import_less_export"
 
 
-# Tariffed columns that no battery report uses.
-UNUSED_IN_REPORTS = ["gas", "gas_daily_charge", "gas_fixed_charge", "gas_charge_per_kwh",
-                     "electric_import_daily_charge", "month_short", "year"]
-
-
-def final_rows(feeds: Feeds) -> DataFrame:
-    """The final table without the columns that battery reports don't use."""
-    return stages.evaluate_scenarios(tariffed(feeds).drop(*UNUSED_IN_REPORTS),
-                                     feeds.scenarios, feeds.excluded)
+def daily_rows(feeds: Feeds) -> DataFrame:
+    """Energy and money per site, day and scenario, for reports that add up days."""
+    return scenarios.daily_results(tariffed(feeds), feeds.scenarios, feeds.excluded)
 
 
 def eligible_rows(final: DataFrame) -> DataFrame:
-    """Rows of eligible days that have rates, for reports of money."""
+    """Slots or days of eligible days that have rates, for reports of money."""
     return final.where(F.col(HYPO_NET).isNotNull())
 
 
 def eligible_energy_rows(final: DataFrame) -> DataFrame:
-    """Rows of all eligible days: the battery's charge is known with or without rates."""
-    return final.where(F.col("hypo_battery_charge_before").isNotNull())
+    """Slots or days of all eligible days: the battery's charge is known with or without rates."""
+    return final.where(F.col("hypo_battery_charge_after").isNotNull())
 
 
 def validate_battery_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +77,7 @@ def savings_by_month(final: DataFrame) -> DataFrame:
 
 def battery_savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly saving per site and scenario over eligible days."""
-    return savings_by_month(final_rows(Feeds(spark, data_dir)))
+    return savings_by_month(daily_rows(Feeds(spark, data_dir)))
 
 
 def monthly_savings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +88,7 @@ def monthly_savings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     as a longer step rather than a false zero. A sudden change points at a
     shift in how the household uses or exports energy.
     """
-    monthly = savings_by_month(final_rows(Feeds(spark, data_dir)))
+    monthly = savings_by_month(daily_rows(Feeds(spark, data_dir)))
     w = Window.partitionBy("site_id", "scenario").orderBy("month")
     prev_saving = F.lag("saving_gbp").over(w)
     return monthly.select(
@@ -119,18 +112,14 @@ def savings_by_site(final: DataFrame) -> DataFrame:
 
 def scenario_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily battery ledger per site and scenario."""
-    final = final_rows(Feeds(spark, data_dir))
-    actual_all = F.when(F.count(ACTUAL_NET) == F.count(F.lit(1)), F.sum(ACTUAL_NET))
-    return (final.groupBy("site_id", "scenario", "date")
-            .agg(F.count("hypo_battery_charge_before").alias("_h"),
-                 F.sum("hypo_electric_import_battery_topup").alias("topup_kwh"),
-                 F.max_by("hypo_battery_charge_after", "start_time").alias("closing_kwh"),
-                 F.sum("hypo_electric_import").alias("hypo_import_kwh"),
-                 F.sum("hypo_electric_export").alias("hypo_export_kwh"),
-                 actual_all.alias("actual_gbp"), F.sum(HYPO_NET).alias("hypo_gbp"))
-            .select("site_id", "scenario", "date", (F.col("_h") > 0).alias("eligible"),
-                    "topup_kwh", "closing_kwh", "hypo_import_kwh", "hypo_export_kwh",
-                    "actual_gbp", "hypo_gbp"))
+    return daily_rows(Feeds(spark, data_dir)).select(
+        "site_id", "scenario", "date",
+        F.col("hypo_battery_charge_after").isNotNull().alias("eligible"),
+        F.col("hypo_electric_import_battery_topup").alias("topup_kwh"),
+        F.col("hypo_battery_charge_after").alias("closing_kwh"),
+        F.col("hypo_electric_import").alias("hypo_import_kwh"),
+        F.col("hypo_electric_export").alias("hypo_export_kwh"),
+        F.col(ACTUAL_NET).alias("actual_gbp"), F.col(HYPO_NET).alias("hypo_gbp"))
 
 
 def scenario_capacities(feeds: Feeds) -> DataFrame:
@@ -141,14 +130,12 @@ def scenario_capacities(feeds: Feeds) -> DataFrame:
 def battery_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy discharged, full cycles, days emptied and energy spilled per battery."""
     feeds = Feeds(spark, data_dir)
-    rows = eligible_energy_rows(final_rows(feeds)).join(scenario_capacities(feeds), "scenario")
+    rows = eligible_energy_rows(daily_rows(feeds)).join(scenario_capacities(feeds), "scenario")
     rows = rows.where(F.col("capacity") > 0)
-    discharge = F.greatest(F.lit(0.0), F.col("hypo_battery_charge_before")
-                           - F.col("hypo_battery_charge_after"))
-    emptied = F.when(F.col("hypo_battery_charge_after") == 0, F.col("date"))
+    emptied = F.when(F.col("emptied"), F.col("date"))
     return (rows.groupBy("site_id", "scenario")
             .agg(F.countDistinct("date").alias("eligible_days"),
-                 F.sum(discharge).alias("discharged_kwh"),
+                 F.sum("discharged_kwh").alias("discharged_kwh"),
                  F.max("capacity").alias("_cap"),
                  F.countDistinct(emptied).alias("days_emptied"),
                  F.sum("hypo_electric_export").alias("spilled_kwh"))
@@ -173,13 +160,13 @@ def best_battery(study: DataFrame, capacities: DataFrame) -> DataFrame:
 def best_battery_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site, the scenario with the largest yearly saving."""
     feeds = Feeds(spark, data_dir)
-    return best_battery(savings_by_site(final_rows(feeds)), scenario_capacities(feeds))
+    return best_battery(savings_by_site(daily_rows(feeds)), scenario_capacities(feeds))
 
 
 def fleet_savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Savings by region and month, by region, and fleet-wide, per scenario."""
     feeds = Feeds(spark, data_dir)
-    summary = savings_by_month(final_rows(feeds))
+    summary = savings_by_month(daily_rows(feeds))
     summary = summary.join(feeds.sites.select("site_id", "region_code"),
                              "site_id", "left")
     rolled = (summary.rollup("scenario", "region_code", "month")
@@ -196,7 +183,7 @@ def fleet_savings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def savings_percentiles_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of yearly savings across sites, per scenario."""
-    study = savings_by_site(final_rows(Feeds(spark, data_dir)))
+    study = savings_by_site(daily_rows(Feeds(spark, data_dir)))
     pct = F.percentile_approx("saving_gbp", [0.25, 0.5, 0.75], 10000)
     return (study.groupBy("scenario")
             .agg(F.count(F.lit(1)).alias("sites"), pct.alias("p"),
@@ -209,17 +196,10 @@ def savings_percentiles_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 def topup_price_sensitivity(spark: SparkSession, data_dir: str,
                             prices=TOPUP_PRICES) -> DataFrame:
     """Yearly saving per site and scenario under several top-up prices."""
-    rows = eligible_rows(final_rows(Feeds(spark, data_dir)))
-    price = F.col("topup_price")
-    hypo_import = (F.col("hypo_electric_import_battery_topup") * price
-                   + (F.col("electric_import_fixed_charge")
-                      + F.col("hypo_electric_import") * F.col("electric_import_charge_per_kwh")))
-    hypo_net = hypo_import - F.col("hypo_value_gbp_electric_export")
-    return (rows.select("site_id", "scenario", ACTUAL_NET,
-                        "hypo_electric_import_battery_topup", "electric_import_fixed_charge",
-                        "hypo_electric_import", "electric_import_charge_per_kwh",
-                        "hypo_value_gbp_electric_export",
-                        F.explode(F.array(*[F.lit(float(p)) for p in prices]))
+    rows = eligible_rows(daily_rows(Feeds(spark, data_dir)))
+    dearer = F.col("topup_price") - F.lit(TOPUP_PRICE_GBP_PER_KWH)
+    hypo_net = F.col(HYPO_NET) + F.col("hypo_electric_import_battery_topup") * dearer
+    return (rows.select("*", F.explode(F.array(*[F.lit(float(p)) for p in prices]))
                         .alias("topup_price"))
             .groupBy("site_id", "scenario", "topup_price")
             .agg(F.sum(F.col(ACTUAL_NET) - hypo_net).alias("saving_gbp")))
@@ -227,7 +207,7 @@ def topup_price_sensitivity(spark: SparkSession, data_dir: str,
 
 def monthly_flow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against what-if grid import and export energy per month."""
-    rows = eligible_energy_rows(final_rows(Feeds(spark, data_dir)))
+    rows = eligible_energy_rows(daily_rows(Feeds(spark, data_dir)))
     return (rows.groupBy("site_id", "scenario", "month")
             .agg(F.countDistinct("date").alias("eligible_days"),
                  F.sum("electric_import").alias("actual_import_kwh"),
@@ -244,7 +224,7 @@ def meter_only_monthly_savings(spark: SparkSession, data_dir: str,
 
     Without generation data the net supply is export - import; a meter slot
     table shaped like the tariffed table (generation 0.0, availability from
-    the commissioning date) runs through the same scenario evaluation.
+    the commissioning date) runs through the same battery days.
     """
     feeds = Feeds(spark, data_dir)
     slots = meter_wide(feeds)
@@ -262,9 +242,8 @@ def meter_only_monthly_savings(spark: SparkSession, data_dir: str,
     priced = stages.attach_tariffs(shaped, feeds.sites, feeds.tariff_changes)
     one = spark.createDataFrame([(1, float(capacity), 0.0)],
                                 "scenario_id int, capacity double, initial_charge double")
-    final = stages.evaluate_scenarios(priced.select(*TARIFFED_COLUMNS), one, feeds.excluded,
-                                      topup_price)
-    return (eligible_energy_rows(final).groupBy("site_id", "month")
+    days = scenarios.daily_results(priced, one, feeds.excluded, topup_price)
+    return (eligible_energy_rows(days).groupBy("site_id", "month")
             .agg(F.sum(ACTUAL_NET).alias("actual_gbp"), F.sum(HYPO_NET).alias("hypo_gbp"))
             .withColumn("saving_gbp", F.col("actual_gbp") - F.col("hypo_gbp")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.tariffs import rate_periods, tariff_dimension, tariff_gaps
 from gridtally.plans import stages
+from gridtally.operators.scenarios import daily_results
 from gridtally.plans.battery import savings_by_site
 from gridtally.plans.billing import latest_statements
 from gridtally.sources.schemas import QUANTITIES_COLUMNS, TARIFF_CHANGES
@@ -141,3 +142,30 @@ def test_scenarios_beyond_one_block(spark):
     one = savings_by_site(stages.evaluate_scenarios(tariffed, many.where("capacity = 5"), none)).first()
     assert one["saving_gbp"] == pytest.approx(
         next(r["saving_gbp"] for r in savings if r["scenario"] == "5 kWh battery"))
+
+
+def test_daily_results_add_up_the_slots(spark):
+    """Days without a midnight slot, rates or all values, and a first charge."""
+    slots = stages.attach_tariffs(three_day_quantities(spark), sites(spark), changes(spark))
+    more = [slots.withColumn("site_id", F.lit(n).cast("bigint")) for n in (2, 3, 4)]
+    slots = (slots.unionByName(more[0].where("hour(start_time) > 0"))
+             .unionByName(more[1].withColumn("electric_export_credit_per_kwh", F.lit(None).cast("double")))
+             .unionByName(more[2].withColumn("electric_import", F.when(F.dayofmonth("date") != 31, F.col("electric_import")))))
+    scenarios = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 1.0), (70, 0.4, 0.4), (71, 5.0, 6.0)],
+                                      "scenario_id int, capacity double, initial_charge double")
+    none = spark.createDataFrame([], "site_id bigint, date date, reason string")
+    same = ["value_gbp_electric_import_less_export", "hypo_electric_import_battery_topup", "hypo_electric_import",
+            "hypo_electric_export", "hypo_value_gbp_electric_import_less_export"]
+    given = F.greatest(F.lit(0.0), F.col("hypo_battery_charge_before") - F.col("hypo_battery_charge_after"))
+    want = stages.evaluate_scenarios(slots, scenarios, none).groupBy("site_id", "date", "scenario").agg(
+        *[F.when(F.count(c) == F.count(F.lit(1)), F.sum(c)).alias(c) for c in same],
+        F.max_by("hypo_battery_charge_after", "start_time").alias("hypo_battery_charge_after"),
+        F.sum(given).alias("discharged_kwh"), (F.min("hypo_battery_charge_after") == 0).alias("emptied"))
+    got = daily_results(slots, scenarios, none).select(*want.columns)
+    key = lambda r: tuple(map(str, r[:3]))
+    pairs = list(zip(sorted(got.collect(), key=key), sorted(want.collect(), key=key), strict=True))
+    assert len(pairs) == 4 * 3 * 3
+    for day, slots_of_day in pairs:
+        assert key(day) == key(slots_of_day)
+        assert [x is None for x in day] == [x is None for x in slots_of_day]
+        assert [x for x in day[3:] if x is not None] == pytest.approx([x for x in slots_of_day[3:] if x is not None])
