@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ KNOWN_WORDS = 200_000
 SMOOTHING = 0.1
 END = b""
 
-# Distinct words that a task counts before it hands them on.
+# Distinct words, or occurrences of rare ones, that a task counts before it hands them on.
 HELD_WORDS = 500_000
 UNITS = 1 + OWN_WORDS + ENDINGS
 
@@ -92,21 +93,35 @@ def _count_pairs(known):
     return count
 
 
+def _context_rows(words: list[bytes], place: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(words, pa.binary()), pa.array(place, pa.int64()),
+         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(codes, pa.int64()))],
+        ["word", "place", "codes"])
+
+
 def _contexts(model, classes: int):
     """How often each word stands before (0 to classes - 1) and after each class.
 
-    A count and its context are one number: count * 2 * classes + context.
+    A count and its context are one number: count * 2 * classes + context. A task counts
+    before it hands on, so a word has few rows however often it occurs.
     """
-    def rows(words: list[bytes], place: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array(place, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(codes, pa.int64()))],
-            ["word", "place", "codes"])
+    width = 2 * classes
+
+    def rare_rows(words: list[bytes], places: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
+        ids: dict[bytes, int] = {}
+        word = np.array([ids.setdefault(w, len(ids)) for w in words], np.int64)
+        place = np.empty(len(ids), np.int64)
+        place[word] = np.concatenate(places)
+        seen, times = np.unique((word[:, None] * width + np.concatenate(contexts)).ravel(), return_counts=True)
+        _, first = np.unique(seen // width, return_index=True)
+        return _context_rows(list(ids), place, np.append(first, len(seen)), times * width + seen % width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, group = model.value
-        places, width = Places(known), 2 * classes
+        places = Places(known)
         total = np.zeros(len(known) * width, np.int32)
+        words, word_places, contexts = [], [], []
         for batch in batches:
             for at in range(0, len(batch), 512):
                 texts = [tokens(t) for t in batch.column(0).slice(at, 512).to_pylist()]
@@ -121,18 +136,54 @@ def _contexts(model, classes: int):
                 if len(rare):
                     # An end token follows at the latest, so every word has a next one.
                     flat = list(chain.from_iterable(texts))
-                    yield rows([flat[i] for i in rare], place[rare], 2 * np.arange(len(rare) + 1),
-                               width + np.stack([ahead[rare + 1], behind[rare]], 1).ravel())
+                    words += [flat[i] for i in rare]
+                    word_places.append(place[rare])
+                    contexts.append(np.stack([ahead[rare + 1], behind[rare]], 1))
+                if len(words) > HELD_WORDS:
+                    yield rare_rows(words, word_places, contexts)
+                    words, word_places, contexts = [], [], []
+        if words:
+            yield rare_rows(words, word_places, contexts)
         for at in range(0, len(known), 10_000):
             part = total[at * width:(at + 10_000) * width]
             seen = np.flatnonzero(part)
             place, first = np.unique(seen // width, return_index=True)
-            yield rows([known[at + i] for i in place], at + place, np.append(first, len(seen)),
-                       part[seen].astype(np.int64) * width + seen % width)
+            yield _context_rows([known[at + i] for i in place], at + place, np.append(first, len(seen)),
+                                part[seen].astype(np.int64) * width + seen % width)
 
     return count
 
 
+def _one_row_per_word(classes: int):
+    """Merge the rows of each word, which follow each other."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = batch if last is None else pa.concat_batches([last, batch.cast(last.schema)])
+            word, codes = batch.column(0), batch.column(2)
+            new = pc.not_equal(word.slice(1), word.slice(0, len(word) - 1)).to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(np.append(True, new))
+            # Codes lie in the order of their rows, so joining rows only drops the bounds between them.
+            bounds = codes.offsets.to_numpy()[np.append(first, len(batch))]
+            merged = pa.RecordBatch.from_arrays(
+                [word.take(pa.array(first)), batch.column(1).take(pa.array(first)),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), codes.values)], ["word", "place", "codes"])
+            if len(merged) > 1:
+                yield merged.slice(0, len(merged) - 1)
+            # The last word may go on in the next batch. Its codes are added up, so that they stay few.
+            rest = merged.slice(len(merged) - 1)
+            counts = _counts_of(rest, classes)[0].astype(np.int64)
+            seen = np.flatnonzero(counts)
+            last = _context_rows(rest.column(0).to_pylist(), rest.column(1).to_numpy(), np.array([0, len(seen)]),
+                                 counts[seen] * 2 * classes + seen)
+        if last is not None:
+            yield last
+
+    return merge
+
+
 def _counts_of(batch: pa.RecordBatch, classes: int) -> np.ndarray:
     """Contexts of each word of a batch as a row of counts."""
     codes, width = batch.column(2), 2 * classes
@@ -356,8 +407,10 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     group = exchange_clustering(pairs, classes)[Places(known).units()]
     for _ in range(ROUNDS):
         model = spark.sparkContext.broadcast((known, group))
-        contexts = (learned.mapInArrow(_contexts(model, classes), "word binary, place long, codes array<long>")
-                    .groupBy("word", "place").agg(F.flatten(F.collect_list("codes")).alias("codes")).checkpoint())
+        columns = "word binary, place long, codes array<long>"
+        contexts = (learned.mapInArrow(_contexts(model, classes), columns)
+                    .repartition("word").sortWithinPartitions("word")
+                    .mapInArrow(_one_row_per_word(classes), columns).checkpoint())
         between = _pair_table(contexts.mapInArrow(_follow_counts(model, classes), "pair long, count long"), classes)
         chosen = contexts.mapInArrow(_choose(model, between), "word binary, place long, count long, class int").checkpoint()
         found = chosen.where(F.col("place") < len(known)).select("place", "class").toArrow()
@@ -376,7 +429,9 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
                                 F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_counts"),
                                 F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("rare_classes")))
     paths = (classified.join(rare, "row", "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "doc_id", "learned", "n_tokens",
+        # Without a text to learn from, the end token isn't known either.
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) - (0 if ends else 1)).alias("n_known"),
         (F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))).alias("counts"), "path", "rare_classes")
         .mapInArrow(_fill(classes), columns).checkpoint())
 

@@ -76,5 +76,40 @@ def test_exchange_finds_the_best_classes():
     assert likelihood(model.exchange_clustering(pairs, 3)) == pytest.approx(likelihood([2, *best]))
 
 
+@pytest.mark.parametrize("held_words", [3, 500_000])
+def test_contexts_are_counted_once_per_word(spark, monkeypatch, held_words):
+    monkeypatch.setattr(model, "HELD_WORDS", held_words)
+    known, classes = [model.END, b"the"], 4
+    group = np.random.default_rng(0).integers(0, classes, len(known) + model.ENDINGS)
+    texts, places = sentences(300), model.Places(known)
+    want = Counter()
+    for text in texts:
+        words = [model.END, *model.tokens(text)]
+        for before, word in zip(words, words[1:]):
+            want[word, classes + group[places[before]]] += 1
+            want[before, group[places[word]]] += 1
+    schema = "word binary, place long, codes array<long>"
+    broadcast = spark.sparkContext.broadcast((known, group))
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = (table.mapInArrow(model._contexts(broadcast, classes), schema).repartition("word")
+               .sortWithinPartitions("word").mapInArrow(model._one_row_per_word(classes), schema).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len({bytes(r.word) for r in got}) == len({w for w, _ in want})
+    found = Counter()
+    for r in got:
+        assert r.place == places[bytes(r.word)]
+        for code in r.codes:
+            found[bytes(r.word), code % (2 * classes)] += code // (2 * classes)
+    assert found == want
+
+
+def test_nothing_to_learn_from(spark):
+    got = model.score_texts(spark.createDataFrame([(1, "a b", "", 0)], SCHEMA), F.lit(True)).first()
+    assert (got.n_tokens, got.n_known, got.train_tokens) == (3, 0, 0)
+
+
 def test_empty_table(spark):
     assert model.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).collect() == []
