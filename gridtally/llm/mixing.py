@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gridtally.llm.hot_keys import join_spread
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -119,6 +121,9 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most_passes: int = MOST_P
         word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sizes, weights, most_passes).checkpoint()
     schedule = slot_schedule(targets, block_words).checkpoint()
+    # One source may hold most documents, so they don't meet in one task to get its figures.
+    documents_each = sizes.groupBy("source_key").agg(F.count("*").alias("documents"))
+    targets = targets.join(documents_each, "source_key").checkpoint()
     shares = (schedule.groupBy("source_key").agg(F.count("*").alias("slots")).join(targets, "source_key")
               .withColumn("goal", F.round("target").cast("long")))
     # xxhash64 puts the documents of a source into a fixed random order.
@@ -129,7 +134,7 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most_passes: int = MOST_P
     # Block r of a source holds the words from goal*r/slots to goal*(r+1)/slots.
     rank_at = lambda word: F.floor((word.cast("decimal(38,0)") * F.col("slots") + F.col("slots") - 1) / F.col("goal"))
     passes = (
-        shuffled.join(shares, "source_key")
+        join_spread(shuffled, shares, ["source_key"], "documents")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
         .withColumn("from", F.col("begin") + F.col("pass") * F.col("source_size"))
         .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("goal")))
@@ -145,7 +150,7 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most_passes: int = MOST_P
         .where("words > 0"))
     mix = pieces.join(schedule, ["source_key", "rank"]).select(
         "slot", "row", (F.col("first") - F.col("from")).alias("start"), "words")
-    about = sizes.join(targets, "source_key").select(
+    about = join_spread(sizes, targets, ["source_key"], "documents").select(
         "row", "doc_id", "source", "size", "source_size", "target", *keep)
     return about, mix
 

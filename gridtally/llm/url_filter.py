@@ -82,8 +82,10 @@ def filter_pages(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str
               .withColumn("block", block).withColumn("bits", bits)
               .join(F.broadcast(bloom_filter(addresses, blocks)), "block", "left"))
     possible = F.col("ruled").isNull() & (F.col("bits").bitwiseAND(F.col("listed_bits")) == F.col("bits"))
-    # Pages that the filter clears keep a null key, which matches nothing.
-    return (judged.withColumn("possible", F.when(possible, F.col("address")))
+    # Pages that the filter clears get keys of their own, which spreads them over all tasks.
+    # No address holds a question mark, so these match nothing.
+    cleared = F.concat(F.lit("?"), F.monotonically_increasing_id().cast("string"))
+    return (judged.withColumn("possible", F.when(possible, F.col("address")).otherwise(cleared))
             .join(addresses.select(F.col("address").alias("listed_address")),
                   F.col("possible") == F.col("listed_address"), "left")
             .select("page_id", "host", "path", F.col("ruled.rule").alias("rule"),
