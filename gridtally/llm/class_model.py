@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.session import new_run_dir
+
 CLASSES = 64
 # Words that have a starting class of their own. All others start in one class with those
 # that share their last two bytes (by hash), and so do words that training never saw.
@@ -38,6 +40,7 @@ END = b""
 # Distinct words, or occurrences of rare ones, that a task counts before it hands them on.
 HELD_WORDS = 500_000
 UNITS = 1 + OWN_WORDS + ENDINGS
+ENCODED = "doc_id long, learned boolean, n_tokens long, places binary, rare array<binary>"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -78,24 +81,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
-def _count_pairs(known):
+def _encode(known):
+    """Texts as the places of their tokens (32-bit), with the words that have no place of their own."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Places(known.value)
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                texts = [tokens(t) for t in part.column(1).to_pylist()]
+                place, words = places.of(texts), list(chain.from_iterable(texts))
+                bounds = np.cumsum([0, *map(len, texts)])
+                rare = np.flatnonzero(place >= places.known)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(np.diff(bounds)),
+                     pa.array([p.tobytes() for p in np.split(place.astype(np.int32), bounds[1:-1])], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()),
+                                              pa.array([words[i] for i in rare], pa.binary()))],
+                    ["doc_id", "learned", "n_tokens", "places", "rare"])
+
+    return encode
+
+
+def _places_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("places").to_pylist()), np.int32)
+
+
+def _count_pairs(units):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, places = np.zeros(UNITS * UNITS, np.int64), Places(known.value)
-        unit = places.units()
+        total, unit = np.zeros(UNITS * UNITS, np.int64), units.value
         for batch in batches:
             for at in range(0, len(batch), 512):
-                found = unit[places.of([tokens(t) for t in batch.column(0).slice(at, 512).to_pylist()])]
+                found = unit[_places_of(batch.slice(at, 512))]
                 # The end token of one text stands before the next text's first word.
                 before = np.concatenate([[0], found[:-1]])
-                total += np.bincount(before * UNITS + found, minlength=UNITS * UNITS)
+                np.add.at(total, before * UNITS + found, 1)
         yield _pair_rows(total)
 
     return count
 
 
-def _context_rows(words: list[bytes], place: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+def _context_rows(words: list[bytes] | pa.Array, place: np.ndarray, offsets: np.ndarray,
+                  codes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(words, pa.binary()), pa.array(place, pa.int64()),
+        [words if isinstance(words, pa.Array) else pa.array(words, pa.binary()), pa.array(place, pa.int64()),
          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(codes, pa.int64()))],
         ["word", "place", "codes"])
 
@@ -108,40 +136,39 @@ def _contexts(model, classes: int):
     """
     width = 2 * classes
 
-    def rare_rows(words: list[bytes], places: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
-        ids: dict[bytes, int] = {}
-        word = np.array([ids.setdefault(w, len(ids)) for w in words], np.int64)
+    def rare_rows(words: list[pa.Array], places: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
+        coded = pa.concat_arrays(words).dictionary_encode()
+        word, ids = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         place = np.empty(len(ids), np.int64)
         place[word] = np.concatenate(places)
         seen, times = np.unique((word[:, None] * width + np.concatenate(contexts)).ravel(), return_counts=True)
         _, first = np.unique(seen // width, return_index=True)
-        return _context_rows(list(ids), place, np.append(first, len(seen)), times * width + seen % width)
+        return _context_rows(ids, place, np.append(first, len(seen)), times * width + seen % width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, group = model.value
-        places = Places(known)
         total = np.zeros(len(known) * width, np.int32)
-        words, word_places, contexts = [], [], []
+        words, word_places, contexts, held_words = [], [], [], 0
         for batch in batches:
             for at in range(0, len(batch), 512):
-                texts = [tokens(t) for t in batch.column(0).slice(at, 512).to_pylist()]
-                place = places.of(texts)
+                part = batch.slice(at, 512)
+                place = _places_of(part).astype(np.int64)
                 before = np.concatenate([[0], place[:-1]])
                 ahead, behind = group[place], classes + group[before]
-                held = place < places.known
+                held = place < len(known)
                 np.add.at(total, place[held] * width + behind[held], np.int32(1))
-                held = before < places.known
+                held = before < len(known)
                 np.add.at(total, before[held] * width + ahead[held], np.int32(1))
-                rare = np.flatnonzero(place >= places.known)
+                rare = np.flatnonzero(place >= len(known))
                 if len(rare):
                     # An end token follows at the latest, so every word has a next one.
-                    flat = list(chain.from_iterable(texts))
-                    words += [flat[i] for i in rare]
+                    words.append(part.column("rare").flatten())
                     word_places.append(place[rare])
                     contexts.append(np.stack([ahead[rare + 1], behind[rare]], 1))
-                if len(words) > HELD_WORDS:
+                    held_words += len(rare)
+                if held_words > HELD_WORDS:
                     yield rare_rows(words, word_places, contexts)
-                    words, word_places, contexts = [], [], []
+                    words, word_places, contexts, held_words = [], [], [], 0
         if words:
             yield rare_rows(words, word_places, contexts)
         for at in range(0, len(known), 10_000):
@@ -301,26 +328,23 @@ def exchange_clustering(pairs: np.ndarray, classes: int, rounds: int = 15) -> np
 
 
 def _classify(model, classes: int):
-    """The class of every token, as bytes. Tokens whose class must be joined are listed as
-    ``rare``, and have the number of classes added to the class they get if training never saw them."""
+    """The class of every token, as bytes. Rare words, whose class must be joined, have the number
+    of classes added to the class that they get if training never saw them."""
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, group, log_count = model.value
-        places = Places(known)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                texts = [tokens(t) for t in part.column(1).to_pylist()]
-                place = places.of(texts)
-                start = np.concatenate([[0], np.cumsum([len(t) for t in texts])])[:-1]
-                rare = place >= places.known
+                place = _places_of(part)
+                start = np.cumsum([0, *part.column("n_tokens").to_pylist()])[:-1]
+                rare = place >= known
                 path = np.split((group[place] + classes * rare).astype(np.uint8), start[1:])
-                lists = [[t[i] for i in np.flatnonzero(own)] for t, own in zip(texts, np.split(rare, start[1:]))]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(2), pa.array([len(t) for t in texts], pa.int64()),
+                    *(part.column(n) for n in ("row", "doc_id", "learned", "n_tokens")),
                     pa.array(np.add.reduceat((~rare).astype(np.int64), start)),
                     pa.array(np.add.reduceat(log_count[place], start)),
-                    pa.array([p.tobytes() for p in path], pa.binary()), pa.array(lists, pa.list_(pa.binary()))],
-                    ["doc_id", "learned", "n_tokens", "n_known", "counts", "path", "rare"])
+                    pa.array([p.tobytes() for p in path], pa.binary())],
+                    ["row", "doc_id", "learned", "n_tokens", "n_known", "counts", "path"])
 
     return classify
 
@@ -376,6 +400,12 @@ def _score(follow: np.ndarray, room: np.ndarray):
     return score
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as a table in the shared folder, which takes less room than a checkpoint."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES) -> DataFrame:
     """Score every text with a model of those that aren't ``held_out``.
 
@@ -387,6 +417,7 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     up to 128 ``classes``.
     """
     spark = documents.sparkSession
+    folder = new_run_dir(spark, "class_model")
     learn = ~F.coalesce(held_out, F.lit(True))
     learned = documents.where(learn).select(F.col("text").cast("string"))
     words = (learned.mapInArrow(_count_words, "word binary, count long")
@@ -403,37 +434,43 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     ends = words.where(F.col("word") == end).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     counts = np.array([ends, *frequent["count"].to_pylist()], float)
 
-    pairs = _pair_table(learned.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known)), "pair long, count long"), UNITS)
-    group = exchange_clustering(pairs, classes)[Places(known).units()]
-    for _ in range(ROUNDS):
+    # Texts are split and looked up once; all later steps read the places.
+    encoded = _written(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learn.alias("learned"))
+                       .mapInArrow(_encode(spark.sparkContext.broadcast(known)),
+                                   ENCODED)
+                       .withColumn("row", F.monotonically_increasing_id()), f"{folder}/encoded")
+    learned, units = encoded.where("learned").select("places", "rare"), Places(known).units()
+    pairs = _pair_table(learned.select("places").mapInArrow(
+        _count_pairs(spark.sparkContext.broadcast(units)), "pair long, count long"), UNITS)
+    group = exchange_clustering(pairs, classes)[units]
+    for turn in range(ROUNDS):
         model = spark.sparkContext.broadcast((known, group))
         columns = "word binary, place long, codes array<long>"
-        contexts = (learned.mapInArrow(_contexts(model, classes), columns)
-                    .repartition("word").sortWithinPartitions("word")
-                    .mapInArrow(_one_row_per_word(classes), columns).checkpoint())
+        contexts = _written(learned.mapInArrow(_contexts(model, classes), columns)
+                            .repartition("word").sortWithinPartitions("word")
+                            .mapInArrow(_one_row_per_word(classes), columns), f"{folder}/contexts{turn}")
         between = _pair_table(contexts.mapInArrow(_follow_counts(model, classes), "pair long, count long"), classes)
-        chosen = contexts.mapInArrow(_choose(model, between), "word binary, place long, count long, class int").checkpoint()
+        chosen = _written(contexts.mapInArrow(_choose(model, between), "word binary, place long, count long, class int"),
+                          f"{folder}/chosen{turn}")
         found = chosen.where(F.col("place") < len(known)).select("place", "class").toArrow()
         group = group.copy()
         group[found["place"].to_numpy()] = found["class"].to_numpy()
 
     log_count = np.concatenate([np.log10(counts + SMOOTHING), np.zeros(ENDINGS)])
-    model = spark.sparkContext.broadcast((known, group, log_count))
+    model = spark.sparkContext.broadcast((len(known), group, log_count))
     columns = "doc_id long, learned boolean, n_tokens long, n_known long, counts double, path binary"
-    classified = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learn.alias("learned"))
-                  .mapInArrow(_classify(model, classes), f"{columns}, rare array<binary>")
-                  .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    classified = encoded.drop("rare").mapInArrow(_classify(model, classes), f"row long, {columns}")
     others = chosen.where(F.col("place") >= len(known)).select("word", "count", "class")
-    rare = (classified.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word", "left")
+    rare = (encoded.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word", "left")
             .groupBy("row").agg(F.count("count").alias("rare_known"),
                                 F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_counts"),
                                 F.collect_list(F.when(F.col("class").isNotNull(), F.struct("at", "class"))).alias("rare_classes")))
-    paths = (classified.join(rare, "row", "left").select(
+    paths = _written(classified.join(rare, "row", "left").select(
         "doc_id", "learned", "n_tokens",
         # Without a text to learn from, the end token isn't known either.
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) - (0 if ends else 1)).alias("n_known"),
         (F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))).alias("counts"), "path", "rare_classes")
-        .mapInArrow(_fill(classes), columns).checkpoint())
+        .mapInArrow(_fill(classes), columns), f"{folder}/paths")
 
     follow = _pair_table(paths.where("learned").select("path").mapInArrow(_count_steps(classes), "pair long, count long"), classes)
     # Distinct words of each class.

@@ -90,10 +90,11 @@ def test_contexts_are_counted_once_per_word(spark, monkeypatch, held_words):
             want[before, group[places[word]]] += 1
     schema = "word binary, place long, codes array<long>"
     broadcast = spark.sparkContext.broadcast((known, group))
-    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    table = spark.createDataFrame([(0, t, True) for t in texts], "doc_id long, text string, learned boolean").repartition(7)
+    encode = model._encode(spark.sparkContext.broadcast(known))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
-        got = (table.mapInArrow(model._contexts(broadcast, classes), schema).repartition("word")
+        got = (table.mapInArrow(encode, model.ENCODED).mapInArrow(model._contexts(broadcast, classes), schema).repartition("word")
                .sortWithinPartitions("word").mapInArrow(model._one_row_per_word(classes), schema).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
