@@ -401,8 +401,8 @@ def _score(follow: np.ndarray, room: np.ndarray):
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """The rows as a table in the shared folder, which takes less room than a checkpoint."""
-    rows.write.parquet(path)
+    """The rows as a table in the shared folder. A later turn's table takes the place of the one before."""
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -443,15 +443,15 @@ def score_texts(documents: DataFrame, held_out: Column, classes: int = CLASSES)
     pairs = _pair_table(learned.select("places").mapInArrow(
         _count_pairs(spark.sparkContext.broadcast(units)), "pair long, count long"), UNITS)
     group = exchange_clustering(pairs, classes)[units]
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
         model = spark.sparkContext.broadcast((known, group))
         columns = "word binary, place long, codes array<long>"
         contexts = _written(learned.mapInArrow(_contexts(model, classes), columns)
                             .repartition("word").sortWithinPartitions("word")
-                            .mapInArrow(_one_row_per_word(classes), columns), f"{folder}/contexts{turn}")
+                            .mapInArrow(_one_row_per_word(classes), columns), f"{folder}/contexts")
         between = _pair_table(contexts.mapInArrow(_follow_counts(model, classes), "pair long, count long"), classes)
         chosen = _written(contexts.mapInArrow(_choose(model, between), "word binary, place long, count long, class int"),
-                          f"{folder}/chosen{turn}")
+                          f"{folder}/chosen")
         found = chosen.where(F.col("place") < len(known)).select("place", "class").toArrow()
         group = group.copy()
         group[found["place"].to_numpy()] = found["class"].to_numpy()
