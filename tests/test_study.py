@@ -1,12 +1,14 @@
 """Jobs that write tables, reports and CSV copies, and what a second run leaves."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from gridtally.plans import battery, billing, ingest, quantities, study
 from gridtally.session import job_dir
 from gridtally.sources.schemas import EXPORT_STATEMENTS, SITES
+from gridtally.sources.sinks import write_csv
 from tests.compare import diff, rows_of_spark
 
 
@@ -68,3 +70,10 @@ def test_statement_files(spark, scratch):
                for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
     assert reasons == {"10": "month not on its first day", "11": "negative value",
                        "12": "unknown site", "13": "value does not fit its type"}
+
+
+def test_csv_copies_are_compressed(spark, scratch):
+    write_csv(spark.range(5000).selectExpr("id", "id / 7 AS share"), f"{scratch}/csv", ["id"])
+    parts = list(Path(f"{scratch}/csv").glob("part-*"))
+    assert parts and all(part.name.endswith(".csv.gz") for part in parts)
+    assert spark.read.csv(f"{scratch}/csv", header=True).columns == ["id", "share"]
