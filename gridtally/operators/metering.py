@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import CHANNELS, gas_m3_to_kwh
 from gridtally.functions.time import slot_label
+from gridtally.operators.spreading import by_site_day
 
 
 def session_zone(df: DataFrame) -> str:
@@ -33,20 +34,20 @@ def label_meter_rows(meter: DataFrame, sites: DataFrame) -> DataFrame:
             .drop("source_tz"))
 
 
-def dedupe_meter_readings(labelled: DataFrame) -> DataFrame:
+def dedupe_meter_readings(labelled: DataFrame, tasks: int | None = None) -> DataFrame:
     """One value per site, slot label and type, kept long.
 
     The smallest non-NULL value wins (NULL when all are NULL); ``raw_rows``
     counts the raw rows merged, repeats included. Gas stays in cubic metres.
     """
-    return (labelled
+    return (by_site_day(labelled, tasks)
             .groupBy("site_id", "date", "slot_label", "type")
             .agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("raw_rows"))
             .select("site_id", F.col("slot_label").alias("start_time"), "date",
                     "type", "value", "raw_rows"))
 
 
-def normalize_meter(labelled: DataFrame) -> DataFrame:
+def normalize_meter(labelled: DataFrame, tasks: int | None = None) -> DataFrame:
     """Wide half-hourly slots in kWh: one row per site and slot label.
 
     Rows are clustered by ``(site_id, date)`` before the per-slot aggregate, so
@@ -54,8 +55,7 @@ def normalize_meter(labelled: DataFrame) -> DataFrame:
     without another shuffle. Each channel is the minimum of its non-NULL
     values; gas converts from cubic metres to kWh after the minimum.
     """
-    rows = (labelled.where(F.col("type").isin(*CHANNELS))
-            .repartition("site_id", "date"))
+    rows = by_site_day(labelled.where(F.col("type").isin(*CHANNELS)), tasks)
     aggs = [F.min(F.when(F.col("type") == ch, F.col("value"))).alias(ch)
             for ch in CHANNELS]
     wide = rows.groupBy("site_id", "date", "slot_label").agg(*aggs)

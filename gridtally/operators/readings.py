@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import SLOT_MINUTES
 from gridtally.functions.time import minute_of_day, parse_reading_time, slot_start
+from gridtally.operators.spreading import by_site_day
 
 MINUTES_PER_DAY = 1440
 
@@ -38,18 +39,17 @@ def daily_counter_max(valid: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("readings")))
 
 
-def minute_points(valid: DataFrame) -> DataFrame:
+def minute_points(valid: DataFrame, tasks: int | None = None) -> DataFrame:
     """One counter point per site, day and minute of day.
 
     Within a minute the reading with the latest time, then the largest
     counter, counts. Minute 0 is pinned to 0.0 (the day starts at zero).
     ``minute_max`` keeps the largest counter in the minute for the day total.
     Rows are clustered by ``(site_id, date)`` here, once, for all later
-    per-day windows.
+    per-day windows, in ``tasks`` tasks if given.
     """
-    pts = (valid.select("site_id", "date", "reading_time", "eToday",
-                        minute_of_day("reading_time").alias("m"))
-           .repartition("site_id", "date")
+    pts = (by_site_day(valid.select("site_id", "date", "reading_time", "eToday",
+                                    minute_of_day("reading_time").alias("m")), tasks)
            .groupBy("site_id", "date", "m")
            .agg(F.max(F.struct("reading_time", "eToday")).alias("pick"),
                 F.max("eToday").alias("minute_max")))
@@ -95,14 +95,15 @@ def counter_at_boundaries(points: DataFrame, step: int = SLOT_MINUTES) -> DataFr
                     .alias("counter")))
 
 
-def resample_generation(valid: DataFrame, step: int = SLOT_MINUTES) -> DataFrame:
+def resample_generation(valid: DataFrame, step: int = SLOT_MINUTES,
+                        tasks: int | None = None) -> DataFrame:
     """Half-hourly generation: the counter at the next boundary minus this one.
 
     Output: ``site_id, date, start_time, electric_generation``; 48 rows per
     site-day that has any valid reading, summing to the day's largest
     counter. Counter drops give negative amounts, which are kept.
     """
-    counters = counter_at_boundaries(minute_points(valid), step)
+    counters = counter_at_boundaries(minute_points(valid, tasks), step)
     w = Window.partitionBy("site_id", "date").orderBy("b")
     return (counters
             .withColumn("electric_generation", F.lead("counter").over(w) - F.col("counter"))

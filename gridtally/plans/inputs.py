@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import metering, readings
+from gridtally.operators.spreading import tasks_for
 from gridtally.sources.tables import read_table
 
 
@@ -54,6 +55,11 @@ class Feeds:
     def scenarios(self) -> DataFrame:
         return self.table("battery_scenarios")
 
+    @cached_property
+    def tasks(self) -> int:
+        """Tasks for work on the readings, day by day."""
+        return tasks_for(self.solar, self.meter)
+
     @cached_property
     def valid_solar(self) -> DataFrame:
         """Inverter readings with a valid time and counter."""

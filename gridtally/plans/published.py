@@ -48,7 +48,7 @@ def _saved(feeds: Feeds, path: str) -> tuple[Feeds, str]:
 
 def final_table(feeds: Feeds, solar: DataFrame, meter: DataFrame) -> DataFrame:
     """The scenario table of the given readings."""
-    q = stages.combine_quantities(solar, meter, feeds.sites)
+    q = stages.combine_quantities(solar, meter, feeds.sites, feeds.tasks)
     t = stages.attach_tariffs(q, feeds.sites, feeds.tariff_changes)
     return stages.evaluate_scenarios(t, feeds.scenarios, feeds.excluded)
 

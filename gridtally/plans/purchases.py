@@ -177,7 +177,7 @@ def feed_clock_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = Feeds(spark, data_dir)
     shifts = F.explode(F.array(*[F.lit(m) for m in CLOCK_SHIFTS]))
-    generation = (stages.generation_slots(feeds.solar)
+    generation = (stages.generation_slots(feeds.solar, feeds.tasks)
                   .select("site_id", "start_time", "electric_generation",
                           shifts.alias("shift_minutes"))
                   .withColumn("start_time", F.col("start_time") - F.make_dt_interval(

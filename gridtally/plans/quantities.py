@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from gridtally.functions.energy import GAS_KWH_PER_M3, SLOTS_PER_DAY
 from gridtally.functions.time import minute_of_day, month_start
 from gridtally.operators import metering, readings
+from gridtally.operators.spreading import by_site_day
 from gridtally.plans import stages
 from gridtally.plans.inputs import Feeds
 
 
 def quantities(feeds: Feeds) -> DataFrame:
-    return stages.combine_quantities(feeds.solar, feeds.meter, feeds.sites)
+    return stages.combine_quantities(feeds.solar, feeds.meter, feeds.sites, feeds.tasks)
 
 
 def meter_wide(feeds: Feeds) -> DataFrame:
-    return metering.normalize_meter(feeds.labelled_meter)
+    return metering.normalize_meter(feeds.labelled_meter, feeds.tasks)
 
 
 # Raw feeds to slots -------------------------------------------------------
@@ -33,7 +34,8 @@ def combine_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """48 half-hourly generation amounts per site-day from the cumulative counter."""
-    return readings.resample_generation(Feeds(spark, data_dir).valid_solar)
+    feeds = Feeds(spark, data_dir)
+    return readings.resample_generation(feeds.valid_solar, tasks=feeds.tasks)
 
 
 def normalize_meter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def normalize_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per site, slot label and channel (long form, feed units)."""
-    out = metering.dedupe_meter_readings(Feeds(spark, data_dir).labelled_meter)
+    feeds = Feeds(spark, data_dir)
+    out = metering.dedupe_meter_readings(feeds.labelled_meter, feeds.tasks)
     return out.select("site_id", "start_time", "type", "value", "raw_rows")
 
 
@@ -75,8 +78,9 @@ def incomplete_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_slot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots delivered more than once for one channel, with the spread of values."""
-    labelled = Feeds(spark, data_dir).labelled_meter
-    return (labelled.groupBy("site_id", "date", "slot_label", "type")
+    feeds = Feeds(spark, data_dir)
+    return (by_site_day(feeds.labelled_meter, feeds.tasks)
+            .groupBy("site_id", "date", "slot_label", "type")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("value").alias("distinct_values"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"))
@@ -104,8 +108,9 @@ def monthly_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_gas_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated monthly gas per site in cubic metres and kWh."""
+    feeds = Feeds(spark, data_dir)
     deduped = metering.dedupe_meter_readings(
-        Feeds(spark, data_dir).labelled_meter.where(F.col("type") == "gas"))
+        feeds.labelled_meter.where(F.col("type") == "gas"), feeds.tasks)
     return (deduped.groupBy("site_id", month_start("date").alias("month"))
             .agg(F.count("value").alias("slots"), F.sum("value").alias("gas_m3"))
             .withColumn("gas_kwh", F.col("gas_m3") * F.lit(GAS_KWH_PER_M3)))
@@ -273,7 +278,7 @@ def consumption_quantiles_by_slot(spark: SparkSession, data_dir: str) -> DataFra
 def monthly_generation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly generation per site and per installed kWp after commissioning."""
     feeds = Feeds(spark, data_dir)
-    gen = readings.resample_generation(feeds.valid_solar)
+    gen = readings.resample_generation(feeds.valid_solar, tasks=feeds.tasks)
     gen = gen.join(feeds.sites.select("site_id", "commissioned_on", "panel_kwp"),
                          "site_id", "left")
     gen = gen.where(F.col("commissioned_on").isNull()

@@ -19,14 +19,14 @@ from gridtally.operators import metering, readings, scenarios, tariffs
 from gridtally.sources.schemas import QUANTITIES_COLUMNS, RATE_COLUMNS, TARIFFED_COLUMNS
 
 
-def generation_slots(solar: DataFrame) -> DataFrame:
+def generation_slots(solar: DataFrame, tasks: int | None = None) -> DataFrame:
     """Half-hourly generation from the raw inverter feed."""
-    return readings.resample_generation(readings.valid_readings(solar))
+    return readings.resample_generation(readings.valid_readings(solar), tasks=tasks)
 
 
-def meter_slots(meter: DataFrame, sites: DataFrame) -> DataFrame:
+def meter_slots(meter: DataFrame, sites: DataFrame, tasks: int | None = None) -> DataFrame:
     """Wide half-hourly meter slots labelled by local wall clock, in kWh."""
-    return metering.normalize_meter(metering.label_meter_rows(meter, sites))
+    return metering.normalize_meter(metering.label_meter_rows(meter, sites), tasks)
 
 
 def merge_generation_and_meter(generation: DataFrame, meter_wide: DataFrame) -> DataFrame:
@@ -58,14 +58,17 @@ def merge_generation_and_meter(generation: DataFrame, meter_wide: DataFrame) ->
                              F.max("has_gen").over(day).cast("int")).drop("has_gen")
 
 
-def combine_quantities(solar: DataFrame, meter: DataFrame, sites: DataFrame) -> DataFrame:
+def combine_quantities(solar: DataFrame, meter: DataFrame, sites: DataFrame,
+                       tasks: int | None = None) -> DataFrame:
     """The quantities table: one row per site and slot present on either side.
 
     Before a site's ``commissioned_on`` date, generation and export are 0.0
     (NULL or not). Consumption is import + generation - export; NULL
-    propagates and negative values are kept.
+    propagates and negative values are kept. The work on each day is dealt over
+    ``tasks`` tasks if given.
     """
-    merged = merge_generation_and_meter(generation_slots(solar), meter_slots(meter, sites))
+    merged = merge_generation_and_meter(generation_slots(solar, tasks),
+                                        meter_slots(meter, sites, tasks))
     commissioned = sites.select("site_id", "commissioned_on")
     merged = merged.join(commissioned, "site_id", "left")
     before = F.col("date") < F.col("commissioned_on")
