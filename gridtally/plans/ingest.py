@@ -18,9 +18,9 @@ from gridtally.sources.sinks import write_table
 from gridtally.sources.tables import read_csv_text
 
 
-def clean_solar(checked: DataFrame) -> DataFrame:
+def clean_solar(checked: DataFrame, tasks: int) -> DataFrame:
     """Good inverter rows, one per site and reading time (latest download wins)."""
-    good = checked.where(F.col("reason").isNull())
+    good = checked.where(F.col("reason").isNull()).repartition(tasks, "site_id", "reading_time")
     pick = F.max(F.struct("fetched_at", "eToday", "pac", "inverter_sn"))
     return (good.groupBy("site_id", "reading_time").agg(pick.alias("p"))
             .select("site_id", "reading_time", F.to_date("reading_time").alias("date"),
@@ -29,10 +29,11 @@ def clean_solar(checked: DataFrame) -> DataFrame:
                     F.col("p.fetched_at").alias("fetched_at")))
 
 
-def clean_meter(checked: DataFrame, sites: DataFrame) -> DataFrame:
+def clean_meter(checked: DataFrame, sites: DataFrame, tasks: int) -> DataFrame:
     """Good meter rows, once per (site, slot, type, value, fetch), with local labels."""
     good = (checked.where(F.col("reason").isNull())
-            .select("site_id", "start_time", "type", "value", "fetched_at").distinct())
+            .select("site_id", "start_time", "type", "value", "fetched_at")
+            .repartition(tasks, "site_id", "start_time").distinct())
     zones = sites.select("site_id", "source_tz")
     labelled = good.join(zones, "site_id", "inner")
     label = slot_label("start_time", F.col("source_tz"), session_zone(good))
@@ -43,13 +44,13 @@ def clean_meter(checked: DataFrame, sites: DataFrame) -> DataFrame:
 def ingest_solar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, de-duplicated inverter readings."""
     feeds = Feeds(spark, data_dir)
-    return clean_solar(quality.check_solar(feeds.solar, feeds.sites))
+    return clean_solar(quality.check_solar(feeds.solar, feeds.sites), feeds.tasks)
 
 
 def ingest_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated meter rows with wall-clock slot labels."""
     feeds = Feeds(spark, data_dir)
-    return clean_meter(quality.check_meter(feeds.meter, feeds.sites), feeds.sites)
+    return clean_meter(quality.check_meter(feeds.meter, feeds.sites), feeds.sites, feeds.tasks)
 
 
 def write_ingested(spark: SparkSession, out: str, clean: DataFrame,

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from gridtally.operators import metering, readings, spreading
+from gridtally.plans import ingest
 from gridtally.sources.schemas import METER_READINGS
 
 
@@ -16,7 +17,8 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
 
 @pytest.mark.parametrize("plan", [
     lambda meter, sites: metering.normalize_meter(metering.label_meter_rows(meter, sites), 7),
-    lambda meter, sites: metering.dedupe_meter_readings(metering.label_meter_rows(meter, sites), 7)])
+    lambda meter, sites: metering.dedupe_meter_readings(metering.label_meter_rows(meter, sites), 7),
+    lambda meter, sites: ingest.clean_meter(meter.selectExpr("*", "string(null) AS reason"), sites, 7)])
 def test_meter_rows_are_grouped_in_the_given_tasks(spark, plan):
     # Made-up readings of one site for the test.
     start = dt.datetime(2025, 1, 1)
