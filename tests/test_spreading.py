@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.operators import metering, readings, spreading
 from gridtally.plans import ingest
 from gridtally.sources.schemas import METER_READINGS
+from gridtally.sources.upsert import merge_into
 
 
 def test_tasks_follow_the_rows(spark, monkeypatch):
@@ -34,3 +36,20 @@ def test_inverter_rows_are_grouped_in_the_given_tasks(spark):
                                   "site_id long, timeStr string, eToday double")
     slots = readings.resample_generation(readings.valid_readings(solar), tasks=7)
     assert slots.rdd.getNumPartitions() == 7 and slots.count() == 30 * 48
+
+
+def test_merge_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(1, dt.date(2025, m, 1), float(m)) for m in range(1, 11)],
+                                 "site_id long, date date, value double")
+    for times in (1, 2):
+        assert merge_into(spark, f"{scratch}/table", rows.mapInPandas(counted, rows.schema), ["site_id", "date"],
+                          {"value": F.max("value")})
+        assert computed.value == 10 * times
+    assert spark.read.parquet(f"{scratch}/table").count() == 10
