@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from gridtally.functions.energy import CHANNELS
 from gridtally.functions.time import month_start
 from gridtally.operators import metering, readings
+from gridtally.operators.spreading import by_site_day, tasks_for
 from gridtally.plans import stages
 from gridtally.sources.schemas import QUANTITIES_COLUMNS
+from gridtally.sources.sinks import staged
 from gridtally.sources.upsert import (
     PARTITIONS,
     merge_into,
@@ -30,7 +32,7 @@ WIDE_COLUMNS = ["site_id", "start_time", "date", *CHANNELS]
 def merge_meter_slots(spark: SparkSession, batch: DataFrame, sites: DataFrame,
                       target: str) -> bool:
     """Merge raw meter rows into the wide slot table (smallest value per channel)."""
-    wide = metering.normalize_meter(metering.label_meter_rows(batch, sites))
+    wide = metering.normalize_meter(metering.label_meter_rows(batch, sites), tasks_for(batch))
     combine = {c: F.min(c) for c in CHANNELS}
     return merge_into(spark, target, wide.select(*WIDE_COLUMNS), SLOT_KEYS, combine)
 
@@ -50,11 +52,13 @@ def merge_solar_daily_totals(spark: SparkSession, batch: DataFrame, target: str)
 def merge_export_slots(spark: SparkSession, batch: DataFrame, sites: DataFrame,
                        slot_table: str, totals_table: str) -> None:
     """Merge export rows into a slot table, then refresh the touched site-months' totals."""
-    exports = metering.label_meter_rows(batch.where(F.col("type") == "electric_export"), sites)
-    slots = (exports.groupBy("site_id", "slot_label")
+    exports = batch.where(F.col("type") == "electric_export")
+    slots = (by_site_day(metering.label_meter_rows(exports, sites), tasks_for(exports))
+             .groupBy("site_id", "date", "slot_label")
              .agg(F.min("value").alias("value"))
              .select("site_id", F.col("slot_label").alias("start_time"), "value",
-                     month_start(F.to_date("slot_label")).alias("month")))
+                     month_start("date").alias("month")))
+    slots = staged(slots, f"{slot_table}__arrived")
     if not merge_into(spark, slot_table, slots, ["site_id", "month", "start_time"],
                       {"value": F.min("value")}):
         return
@@ -83,6 +87,9 @@ def refresh_site_days(spark: SparkSession, solar_raw: str, meter_raw: str,
     if touched is None:
         return
 
+    months = [spark.read.parquet(path).where(touched) for path in (solar_raw, meter_raw)
+              if table_exists(spark, path)]
+
     def raw(path, schema):
         columns = [field.split()[0] for field in schema.split(", ")]
         if not table_exists(spark, path):
@@ -92,6 +99,7 @@ def refresh_site_days(spark: SparkSession, solar_raw: str, meter_raw: str,
 
     q = stages.combine_quantities(
         raw(solar_raw, "site_id bigint, timeStr string, eToday double"),
-        raw(meter_raw, "site_id bigint, start_time timestamp, type string, value double"), sites)
+        raw(meter_raw, "site_id bigint, start_time timestamp, type string, value double"), sites,
+        tasks_for(*months))
     combine = {c: F.max(c) for c in QUANTITIES_COLUMNS if c not in [*SLOT_KEYS, "month"]}
     merge_into(spark, target, q, SLOT_KEYS, combine, replace_keys=site_days)
