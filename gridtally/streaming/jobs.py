@@ -17,6 +17,7 @@ from gridtally.operators import readings
 from gridtally.operators.metering import session_zone
 from gridtally.session import job_dir
 from gridtally.sources.schemas import QUANTITIES_COLUMNS
+from gridtally.sources.sinks import staged
 from gridtally.sources.tables import read_table, stream_table
 from gridtally.streaming import merges
 
@@ -84,11 +85,12 @@ def quantities_stream(spark: SparkSession, solar: DataFrame, meter: DataFrame,
     target = f"{out_dir}/quantities"
 
     def handle(batch, _batch_id):
+        batch = staged(batch, f"{out_dir}/batch")
         merges.append_raw(batch.where(F.col("feed") == "solar")
                           .select("site_id", "timeStr", "eToday", "date"), solar_raw)
         merges.append_raw(batch.where(F.col("feed") == "meter")
                           .select("site_id", "start_time", "type", "value", "date"), meter_raw)
-        touched = batch.select("site_id", "date").distinct()
+        touched = staged(batch.select("site_id", "date").distinct(), f"{out_dir}/touched")
         merges.refresh_site_days(spark, solar_raw, meter_raw, sites, touched, target)
 
     return run_stream(both, handle, checkpoint, "quantities", once)
