@@ -89,10 +89,12 @@ def bounded_running_balance(df: DataFrame, flow: str, capacity: float | Column,
 
 
 def long_running_balance(df: DataFrame, flow: str, capacity: str, opening: str,
-                         partition_by: list[str], order_by: str) -> DataFrame:
+                         partition_by: list[str], order_by: str, floor: str | None = None) -> DataFrame:
     """``bounded_running_balance`` for groups of any length; no group is held in one place.
 
-    ``capacity`` and ``opening`` are columns that are constant within a group. Adds
+    ``capacity`` and ``opening`` are columns; ``opening`` is constant within a group. A row may
+    stand for several steps in a row: then ``flow`` is their sum, and ``floor`` and ``capacity``
+    are what they make of an endlessly low and an endlessly high balance. Adds
     ``balance_before``, ``balance_after`` and ``residual``. A NULL flow counts as 0.
 
     Rows are sorted over all tasks, so a long group spans several. One step turns a balance
@@ -104,18 +106,19 @@ def long_running_balance(df: DataFrame, flow: str, capacity: str, opening: str,
     rows = (df.withColumn("_key", key).repartitionByRange("_key", order_by)
             .sortWithinPartitions("_key", order_by).withColumn("_task", F.spark_partition_id()).checkpoint())
     steps = ["_task", "_key", F.coalesce(flow, F.lit(0.0)).cast("double").alias("x"),
-             F.col(capacity).cast("double").alias("capacity"), F.col(opening).cast("double").alias("opening")]
+             F.col(capacity).cast("double").alias("capacity"), F.col(opening).cast("double").alias("opening"),
+             (F.col(floor) if floor else F.lit(0.0)).cast("double").alias("floor")]
 
     def last_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = now = None
         total, low, high, start = 0.0, -math.inf, math.inf, 0.0
         for batch in batches:
-            for task, name, x, top, begin in batch.itertuples(index=False, name=None):
+            for task, name, x, top, begin, bottom in batch.itertuples(index=False, name=None):
                 if name != now:
                     first, now = first or name, name
                     total, low, high, start = 0.0, -math.inf, math.inf, begin
                 total += x
-                low, high = (min(top, max(0.0, bound + x)) for bound in (low, high))
+                low, high = (min(top, max(bottom, bound + x)) for bound in (low, high))
         if now is not None:
             yield pd.DataFrame([(task, first, now, total, low, high, start)], columns=list(_PARTS))
 
@@ -134,17 +137,18 @@ def long_running_balance(df: DataFrame, flow: str, capacity: str, opening: str,
         now, balance = None, 0.0
         for batch in batches:
             before, after = [], []
-            for task, name, x, top, begin in batch[["_task", "_key", "_x", "_capacity", "_opening"]].itertuples(index=False, name=None):
+            for task, name, x, top, begin, bottom in batch[own].itertuples(index=False, name=None):
                 if name != now:
                     balance = begins.get(task, begin) if now is None else begin
                     now = name
                 before.append(balance)
-                balance = min(top, max(0.0, balance + x))
+                balance = min(top, max(bottom, balance + x))
                 after.append(balance)
             yield batch[names].assign(balance_before=before, balance_after=after,
                                       residual=[b + x - a for b, x, a in zip(before, batch["_x"], after)])
 
     names = df.columns
+    own = ["_task", "_key", "_x", "_capacity", "_opening", "_floor"]
     result = df.withColumns({c: F.lit(0.0) for c in ("balance_before", "balance_after", "residual")}).schema
     return rows.select(*names, "_task", "_key", steps[2].alias("_x"), steps[3].alias("_capacity"),
-                       steps[4].alias("_opening")).mapInPandas(run, result)
+                       steps[4].alias("_opening"), steps[5].alias("_floor")).mapInPandas(run, result)

@@ -200,10 +200,10 @@ def evaluate_scenarios(tariffed: DataFrame, scenarios: DataFrame, excluded: Data
         *[F.when(F.col("eligible"), e).alias(name) for name, e in hypo.items()])
 
 
-def full_battery_day(flows: Column, capacity: Column) -> Column:
-    """Run one day's ordered flows through a battery that starts full, and add them up."""
+def battery_day(flows: Column, capacity: Column, opening: Column) -> Column:
+    """Run one day's ordered flows through a battery that starts with ``opening``, and add them up."""
     zero = F.lit(0.0)
-    start = F.struct(capacity.alias("charge"), capacity.alias("lowest"), zero.alias("given"),
+    start = F.struct(opening.alias("charge"), opening.alias("lowest"), zero.alias("given"),
                      zero.alias("imported"), zero.alias("exported"))
 
     def step(day, flow):
@@ -240,7 +240,7 @@ def daily_results(tariffed: DataFrame, scenarios: DataFrame, excluded: DataFrame
         F.sum("electric_import_fixed_charge").alias("fixed"),
         F.max("electric_import_charge_per_kwh").alias("rate"),
         F.max("electric_export_credit_per_kwh").alias("credit"))
-    totals = F.transform("scenarios", lambda s: full_battery_day(F.col("slots.flow"), s["capacity"]))
+    totals = F.transform("scenarios", lambda s: battery_day(F.col("slots.flow"), s["capacity"], s["capacity"]))
     days = (exclusion_flags(days, excluded).crossJoin(scenario_blocks(scenarios))
             .withColumn("totals", F.when(is_eligible(), totals))
             .drop("slots", "gen", "missing", "excluded")

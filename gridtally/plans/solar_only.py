@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators import balance, scenarios
 from gridtally.plans.billing import tariffed
 from gridtally.plans.inputs import Feeds
+from gridtally.session import new_run_dir
+from gridtally.sources.sinks import staged
 
 
 def solar_only_battery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +24,35 @@ def solar_only_battery(spark: SparkSession, data_dir: str) -> DataFrame:
     simulated are left out; ``validate_battery_scenarios`` lists them with a reason.
     """
     feeds = Feeds(spark, data_dir)
-    priced = tariffed(feeds)
-    usable = scenarios.day_eligibility(priced, feeds.excluded).where("eligible").select("site_id", "date")
     fixed, rate, credit = (F.col(c) for c in (
         "electric_import_fixed_charge", "electric_import_charge_per_kwh", "electric_export_credit_per_kwh"))
-    slots = priced.join(usable, ["site_id", "date"]).select(
-        "site_id", "date", "month", "start_time", "electric_import", "electric_export", fixed, rate, credit,
-        (F.col("electric_generation") - F.col("electric_consumption")).alias("flow"))
+    flow = F.struct("start_time", (F.col("electric_generation") - F.col("electric_consumption")).alias("flow"))
+    days = tariffed(feeds).groupBy("site_id", "date").agg(
+        F.sort_array(F.collect_list(flow)).alias("slots"), *scenarios.eligibility_facts(),
+        F.sum(fixed + F.col("electric_import") * rate - F.col("electric_export") * credit).alias("actual_gbp"),
+        F.sum(fixed).alias("fixed"), F.max(rate).alias("rate"), F.max(credit).alias("credit"),
+        F.bool_and(fixed.isNotNull() & rate.isNotNull() & credit.isNotNull()).alias("counted"))
+    days = staged(scenarios.exclusion_flags(days, feeds.excluded).where(scenarios.is_eligible())
+                  .select("site_id", "date", F.col("slots.flow").alias("flows"), "actual_gbp", "fixed", "rate",
+                          "credit", "counted"), f"{new_run_dir(spark, 'solar_only_battery')}/days")
     batteries = scenarios.valid_scenarios(feeds.scenarios).select("scenario_id", "capacity", "initial_charge")
-    run = balance.long_running_balance(slots.crossJoin(batteries), "flow", "capacity", "initial_charge",
-                                       ["site_id", "scenario_id"], "start_time")
-    imported, exported = F.greatest(-F.col("residual"), F.lit(0.0)), F.greatest("residual", F.lit(0.0))
-    cost = lambda bought, sold: fixed + bought * rate - sold * credit
-    days = run.groupBy("site_id", "scenario_id", "month", "date").agg(
-        F.sum(imported).alias("import_kwh"), F.sum(exported).alias("export_kwh"),
-        F.sum(cost(F.col("electric_import"), F.col("electric_export"))).alias("actual_gbp"),
-        F.sum(cost(imported, exported)).alias("hypo_gbp"),
-        F.bool_and(fixed.isNotNull() & rate.isNotNull() & credit.isNotNull()).alias("counted"),
-        F.max_by("balance_after", "start_time").alias("closing_kwh"))
+
+    # A day's slots together act on the battery like one step with its own bounds.
+    def after_day(opening: float):
+        return F.aggregate("flows", F.lit(opening), lambda b, x: balance.step_after(b, x, F.col("capacity")))
+
+    steps = days.crossJoin(batteries).select(
+        "site_id", "scenario_id", "date", "capacity", "initial_charge",
+        F.aggregate("flows", F.lit(0.0), lambda total, x: total + x).alias("flow"),
+        after_day(-math.inf).alias("low"), after_day(math.inf).alias("high"))
+    run = (balance.long_running_balance(steps, "flow", "high", "initial_charge", ["site_id", "scenario_id"], "date", "low")
+           .select("site_id", "scenario_id", "date", "capacity", "balance_before").join(days, ["site_id", "date"])
+           .withColumn("day", scenarios.battery_day(F.col("flows"), F.col("capacity"), F.col("balance_before"))))
+    bought, sold = F.col("day.imported"), F.col("day.exported")
+    days = run.select(
+        "site_id", "scenario_id", F.trunc("date", "month").alias("month"), "date", "counted", "actual_gbp",
+        bought.alias("import_kwh"), sold.alias("export_kwh"), F.col("day.charge").alias("closing_kwh"),
+        (F.col("fixed") + bought * F.col("rate") - sold * F.col("credit")).alias("hypo_gbp"))
     totals = [F.sum(F.when(F.col("counted"), F.col(c))).alias(c)
               for c in ("import_kwh", "export_kwh", "actual_gbp", "hypo_gbp")]
     return (days.groupBy("site_id", "scenario_id", "month")

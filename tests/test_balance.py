@@ -1,5 +1,6 @@
 """The clamped storage step and fold."""
 
+import math
 import random
 
 import pytest
@@ -82,3 +83,21 @@ def test_fold_column_directly(spark):
                       .alias("s")).first()["s"]
     assert [s["balance_after"] for s in steps] == [2.0, 0.0]
     assert [s["residual"] for s in steps] == [0.0, -1.0]
+
+
+def test_rows_that_stand_for_several_steps(spark):
+    flows = [[3.0, -1.0, 4.0], [-9.0, 2.0], [1.0, 1.0, -0.5], [-1.0, 8.0, -2.0]]
+
+    def after(charge, steps, top=5.0):
+        for x in steps:
+            charge = min(top, max(0.0, charge + x))
+        return charge
+
+    rows = [(1, k, sum(day), after(-math.inf, day), after(math.inf, day), 2.0) for k, day in enumerate(flows)]
+    df = spark.createDataFrame(rows, "g long, k long, flow double, low double, high double, o double")
+    found = long_running_balance(df, "flow", "high", "o", ["g"], "k", "low").orderBy("k").collect()
+    charge = 2.0
+    for row, day in zip(found, flows, strict=True):
+        assert row.balance_before == charge
+        charge = after(charge, day)
+        assert row.balance_after == charge
