@@ -33,7 +33,7 @@ from gridtally.session import new_run_dir
 # 21 bands once in 20,000 pairs.
 BANDS, ROWS = 21, 6
 BITS = 4
-# Texts of one bucket compared by their signatures in one task.
+# Texts of one bucket that are compared by their signatures. Larger buckets are groups as they are.
 BUCKET_TEXTS = 1024
 # Texts of one group compared in full in one task, and texts added to each of its blocks.
 BLOCK_TEXTS = 256
@@ -101,7 +101,7 @@ def _alike(least: float):
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
-        for _, bucket in rows.groupby(["bucket", "part"], sort=False):
+        for _, bucket in rows.groupby("bucket", sort=False):
             node = bucket["node"].to_numpy()
             signature = np.frombuffer(b"".join(bucket["signature"]), np.uint64).reshape(len(node), -1)
             left, right = [], []
@@ -124,17 +124,14 @@ def _groups(sets: DataFrame, similarity: float) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least")).where("size > 1")
     placed = join_spread(banded, shared.withColumn("copies", F.col("size")), ["bucket"], "copies").checkpoint()
     central = placed.groupBy("node").agg(F.sum("size").alias("central"))
-    # A large bucket is dealt over parts. Each part also gets the most central text of the bucket.
-    parts = F.ceil(F.col("size") / BUCKET_TEXTS)
-    own = placed.select("node", "bucket", F.pmod(F.xxhash64("node", "bucket"), parts).alias("part"))
-    middle = (placed.where(parts > 1).join(central, "node").groupBy("bucket")
-              .agg(F.max_by("node", F.struct("central", "node")).alias("node"), F.max(parts).alias("parts"))
-              .select("node", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
-    members = own.unionByName(middle).distinct().join(sets.select("node", "signature"), "node")
+    # A large bucket is one group, without a look at its signatures: all of it is compared in full later.
+    large = F.col("size") > BUCKET_TEXTS
+    whole = placed.where(large).select(F.col("node").alias("a"), F.col("least").alias("b")).where("a <> b")
+    members = placed.where(~large).select("node", "bucket").join(sets.select("node", "signature"), "node")
     # Small buckets are handed to Python many at a time.
     bundles = max(1, placed.count() // 20_000)
-    links = (members.groupBy(F.pmod(F.xxhash64("bucket", "part"), F.lit(bundles)).alias("bundle"))
-             .applyInPandas(_alike(least_likeness(similarity)), "a long, b long").distinct())
+    links = (members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(bundles)).alias("bundle"))
+             .applyInPandas(_alike(least_likeness(similarity)), "a long, b long").unionByName(whole).distinct())
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     return groups.join(sizes, "component").join(central, "node")

@@ -78,3 +78,14 @@ def test_likeness_is_corrected_for_chance(similarity):
 
 def test_empty_table(spark):
     assert near_copies.mark_near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_large_buckets_lose_no_pair(spark, monkeypatch):
+    """Texts of one bucket that are only like one other text of it."""
+    monkeypatch.setattr(near_copies, "BUCKET_TEXTS", 4)
+    rng = random.Random(3)
+    signatures = [rng.randbytes(64) for _ in range(20)]
+    sets = spark.createDataFrame([(i, [1], bytearray(signatures[i // 2])) for i in range(40)],
+                                 "node long, bands array<long>, signature binary")
+    component = {r.node: r.component for r in near_copies._groups(sets, 0.85).collect()}
+    assert all(component.get(i, i) == component.get(i + 1, i + 1) for i in range(0, 40, 2))
