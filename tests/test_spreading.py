@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridtally.operators import metering, readings, spreading
@@ -53,3 +54,18 @@ def test_merge_computes_its_rows_once(spark, scratch):
                           {"value": F.max("value")})
         assert computed.value == 10 * times
     assert spark.read.parquet(f"{scratch}/table").count() == 10
+
+
+def test_merge_writes_partitions_without_sorting_its_rows(spark, scratch, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, {}
+
+    def noted(writer, path, *args, **kwargs):
+        open_files[path.rsplit("/", 1)[1]] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.createDataFrame([(1, dt.date(2025, m, 1), float(m)) for m in range(1, 11)],
+                                 "site_id long, date date, value double")
+    merge_into(spark, f"{scratch}/table", rows, ["site_id", "date"], {"value": F.max("value")})
+    assert open_files["table"] > 0 and open_files["table__staging"] > 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
