@@ -48,8 +48,8 @@ def minute_points(valid: DataFrame, tasks: int | None = None) -> DataFrame:
     Rows are clustered by ``(site_id, date)`` here, once, for all later
     per-day windows, in ``tasks`` tasks if given.
     """
-    pts = (by_site_day(valid.select("site_id", "date", "reading_time", "eToday",
-                                    minute_of_day("reading_time").alias("m")), tasks)
+    pts = (by_site_day(valid.select("site_id", "date", "reading_time", "eToday"), tasks)
+           .withColumn("m", minute_of_day("reading_time"))
            .groupBy("site_id", "date", "m")
            .agg(F.max(F.struct("reading_time", "eToday")).alias("pick"),
                 F.max("eToday").alias("minute_max")))
