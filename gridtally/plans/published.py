@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import TOPUP_PRICE_GBP_PER_KWH
 from gridtally.operators import metering, readings
-from gridtally.operators.scenarios import exclusion_flags, valid_scenarios
+from gridtally.operators.scenarios import at_midnight, exclusion_flags, valid_scenarios
 from gridtally.plans import battery, stages
 from gridtally.plans.inputs import Feeds
 from gridtally.session import job_dir, new_run_dir
 from gridtally.sources import versions
 from gridtally.sources.schemas import FINAL_COLUMNS, TARIFFED_COLUMNS
 from gridtally.sources.tables import read_table, table_path
-from gridtally.sources.upsert import PARTITIONS, with_partitions
+from gridtally.sources.upsert import PARTITIONS, partition_values, with_partitions
 
 LISTS = ("sites", "tariff_changes", "battery_scenarios", "excluded_days")
 DAY = ["site_id", "date"]
@@ -50,7 +50,7 @@ def final_table(feeds: Feeds, solar: DataFrame, meter: DataFrame) -> DataFrame:
     """The scenario table of the given readings."""
     q = stages.combine_quantities(solar, meter, feeds.sites, feeds.tasks)
     t = stages.attach_tariffs(q, feeds.sites, feeds.tariff_changes)
-    return stages.evaluate_scenarios(t, feeds.scenarios, feeds.excluded)
+    return stages.evaluate_scenarios(t, feeds.scenarios, feeds.excluded, together=partition_values(feeds.spark))
 
 
 def _newest(feeds: Feeds):
@@ -97,12 +97,27 @@ def _changed_sites(old: Feeds, new: Feeds) -> DataFrame:
     return facts(new).exceptAll(facts(old)).select("site_id").distinct()
 
 
-def recomputed_days(feeds: Feeds, days: DataFrame) -> DataFrame:
-    """Final rows of ``days`` from all their readings, each day as if it were the first."""
-    solar = (feeds.solar.withColumn("date", F.to_date(readings.parse_reading_time("timeStr")))
-             .join(days, DAY, "left_semi"))
-    meter = (metering.label_meter_rows(feeds.meter, feeds.sites)
-             .join(days, DAY, "left_semi").select(*feeds.meter.columns))
+def by_month(days: DataFrame) -> DataFrame:
+    """Site-days in one row per site and month, with a bit for each day."""
+    return (days.groupBy("site_id", F.trunc("date", "month").alias("listed_month"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("listed_days")))
+
+
+def on_days(rows: DataFrame, months: DataFrame, listed: bool = True) -> DataFrame:
+    """The ``rows`` on the site-days of ``by_month``, or all others.
+
+    With so few rows to look up, ``rows`` needn't be shuffled.
+    """
+    site = months.withColumnRenamed("site_id", "listed_site")
+    found = (F.col("site_id") == F.col("listed_site")) & (F.trunc("date", "month") == F.col("listed_month"))
+    on_day = found & (F.expr("shiftright(listed_days, day(date)) & 1") == 1)
+    return rows.join(site, on_day, "left_semi" if listed else "left_anti")
+
+
+def recomputed_days(feeds: Feeds, months: DataFrame) -> DataFrame:
+    """Final rows of the days in ``months`` from all their readings, each day as if it were the first."""
+    solar = on_days(feeds.solar.withColumn("date", F.to_date(readings.parse_reading_time("timeStr"))), months)
+    meter = on_days(metering.label_meter_rows(feeds.meter, feeds.sites), months).select(*feeds.meter.columns)
     return final_table(feeds, solar.drop("date"), meter)
 
 
@@ -113,7 +128,7 @@ def with_topups(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
             .agg(F.min_by("hypo_battery_charge_before", "start_time").alias("full"),
                  F.max_by("hypo_battery_charge_after", "start_time").alias("closing"),
                  F.max("hypo_electric_import_battery_topup").alias("booked_topup"),
-                 F.min(F.date_format("start_time", "HH:mm")).alias("first_slot")))
+                 F.max(at_midnight()).alias("has_midnight")))
     first = valid_scenarios(scenarios).select("scenario", "initial_charge").distinct()
     previous = F.lag("closing").over(Window.partitionBy("site_id", "scenario").orderBy("date"))
     return (days.withColumn("previous", previous).join(first, "scenario")
@@ -122,8 +137,7 @@ def with_topups(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def _book(rows: DataFrame, topups: DataFrame) -> DataFrame:
     """``rows`` with the top-up of their day booked at midnight, and the costs that follow from it."""
-    at_midnight = F.date_format("start_time", "HH:mm") == "00:00"
-    topup = F.when(at_midnight & F.col("day_topup").isNotNull(), F.col("day_topup")).otherwise(
+    topup = F.when(at_midnight() & F.col("day_topup").isNotNull(), F.col("day_topup")).otherwise(
         F.col("hypo_electric_import_battery_topup"))
     import_value = (topup * F.lit(TOPUP_PRICE_GBP_PER_KWH)
                     + (F.col("electric_import_fixed_charge")
@@ -159,29 +173,34 @@ def refresh(feeds: Feeds, path: str) -> versions.Pointer:
         return publish(feeds, path)
     stored = versions.read_version(spark, path, pointer).select(*FINAL_COLUMNS)
 
+    # Every battery has a row for every slot, so one battery's rows show all days.
+    one_battery = stored.where(F.col("scenario") == some["scenario"])
     late = F.col("fetched_at") >= F.lit(pointer.progress)
     found = [site_days(feeds.solar.where(late), feeds.meter.where(late), feeds.sites),
-             days_with_other_terms(stored.select(*DAY).distinct(), old, feeds)]
+             days_with_other_terms(one_battery.select(*DAY).distinct(), old, feeds)]
     moved_sites = _changed_sites(old, feeds)
     if not moved_sites.isEmpty():
         found.append(site_days(*(t.join(moved_sites, "site_id", "left_semi") for t in (feeds.solar, feeds.meter)),
                                feeds.sites))
     touched = staged("touched", reduce(DataFrame.unionByName, found).distinct())
 
-    computed = recomputed_days(feeds, touched)
-    untouched = stored.join(touched, DAY, "left_anti")
+    months = staged("months", by_month(touched))
+
+    computed = recomputed_days(feeds, months)
+    untouched = on_days(stored, months, listed=False)
     new_battery = not added.isEmpty()
     if new_battery:
-        flows = untouched.where(F.col("scenario") == some["scenario"]).select(*TARIFFED_COLUMNS)
-        computed = computed.unionByName(stages.evaluate_scenarios(flows, added, feeds.excluded))
+        flows = on_days(one_battery, months, listed=False).select(*TARIFFED_COLUMNS)
+        computed = computed.unionByName(stages.evaluate_scenarios(flows, added, feeds.excluded,
+                                                                  together=partition_values(spark)))
     computed = staged("computed", computed)
 
-    # The days after a changed one may need another top-up.
+    # The first of the days computed and the days after them may need another top-up.
     kept = untouched.join(removed.select("scenario"), "scenario", "left_anti").select(*FINAL_COLUMNS)
     nearby = kept.join(touched.select("site_id").distinct(), "site_id", "left_semi")
-    topups = staged("topups", with_topups(computed.unionByName(nearby), feeds.scenarios))
-    follows = (topups.where((F.col("first_slot") == "00:00") & (F.col("day_topup") != F.col("booked_topup")))
-               .select(*BATTERY_DAY))
+    topups = staged("topups", with_topups(computed.unionByName(nearby), feeds.scenarios)
+                    .where(F.col("has_midnight") & (F.col("day_topup") != F.col("booked_topup"))))
+    follows = topups.select(*BATTERY_DAY)
     changed = _book(computed.unionByName(nearby.join(follows, BATTERY_DAY, "left_semi")), topups)
 
     if new_battery or not removed.isEmpty():
@@ -193,8 +212,8 @@ def refresh(feeds: Feeds, path: str) -> versions.Pointer:
     rest = versions.Pointer(pointer.number, replaced, pointer.progress, pointer.lists)
     if replaced:
         changed = changed.unionByName(
-            versions.read_version(spark, path, rest).select(*FINAL_COLUMNS)
-            .join(touched, DAY, "left_anti").join(removed.select("scenario"), "scenario", "left_anti")
+            on_days(versions.read_version(spark, path, rest).select(*FINAL_COLUMNS), months, listed=False)
+            .join(removed.select("scenario"), "scenario", "left_anti")
             .join(follows, BATTERY_DAY, "left_anti"))
     return versions.switch(spark, path, changed, replaced, _newest(feeds) or pointer.progress, lists)
 
