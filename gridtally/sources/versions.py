@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.sources.sinks import open_files
 from gridtally.sources.upsert import PARTITIONS, table_exists, with_partitions
 
 _POINTER = "number long, month date, site_bucket int, version string, progress timestamp, lists string"
@@ -51,10 +52,12 @@ def switch(spark: SparkSession, path: str, rows: DataFrame, replaced: list[Row],
     """Write ``rows`` as the new content of the partitions ``replaced`` and of their own.
 
     All other partitions stay as they are. Partitions without rows are gone afterwards.
+    Rows are written by the tasks that they come in, so those of a partition should come together.
     """
     before, version = current(spark, path), f"v{uuid.uuid4().hex}"
-    (with_partitions(rows).withColumn("version", F.lit(version)).hint("rebalance", *PARTITIONS)
-     .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(f"{path}/data"))
+    with open_files(spark):
+        (with_partitions(rows).withColumn("version", F.lit(version))
+         .write.mode("append").partitionBy(*PARTITIONS, "version").parquet(f"{path}/data"))
     written = []
     if table_exists(spark, f"{path}/data"):
         written = (spark.read.parquet(f"{path}/data").where(F.col("version") == version)
