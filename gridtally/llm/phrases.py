@@ -8,14 +8,17 @@ are counted in the same scan.
 
 These scans count in a table of slots of fixed size, where phrases may share a slot,
 so a count can be too high, but never too low. One more cycle then counts exactly, and
-by their words, only those phrases whose slots have reached the least count.
+by their words, only those phrases whose slots have reached the least count. Each task
+adds up its phrases and sends them sorted and compressed, as most of what is shuffled
+are the same phrases from every task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,11 @@ NO_LANGUAGE = "und"
 TOP = 2000
 # Phrases spelled out in one batch of results.
 BATCH = 1 << 17
+# A task sends off its counts whenever it holds this many phrases.
+MOST_HELD = 1 << 20
+# The phrases of about so many bytes of text are added up together.
+BYTES_PER_GROUP = 1 << 26
+LEAST_GROUPS = 32
 _PIECE_END = 10
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CODE = np.arange(256, dtype=np.uint8)
@@ -65,8 +73,8 @@ def _spelled(part: words.Words, first: np.ndarray, length: int) -> pa.Array:
     keep = np.ones(len(data), bool)
     keep[ends[length - 1::length] - 1] = False
     offsets = np.concatenate([[0], ends[length - 1::length] - np.arange(1, len(first) + 1)]).astype(np.int64)
-    return pa.Array.from_buffers(pa.large_string(), len(first),
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[keep])]).cast(pa.string())
+    return pa.Array.from_buffers(pa.large_binary(), len(first),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[keep])]).cast(pa.binary())
 
 
 def _language_code(name: str) -> int:
@@ -106,19 +114,35 @@ def _phrases(languages: pa.DictionaryArray, part: words.Words, reached: np.ndarr
         start, spelled, begun = start[goes_on], spelled[goes_on], begun[goes_on]
 
 
-def _packed(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The ranges of slots with any count, compressed; most counts are 0."""
-    ranges = counts.reshape(-1, min(counts.shape[1], SLOTS_PER_ROW))
-    used = np.flatnonzero(ranges.any(1)).astype(np.int32)
-    packed = [pa.compress(ranges[i].tobytes(), "zstd", asbytes=True) for i in used]
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], ["place", "counts"])
+def _zipped(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed with their high bytes, mostly 0, apart from the low ones."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unzipped(packed: bytes, dtype: np.dtype, length: int) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    data = np.frombuffer(pa.decompress(packed, size * length, "zstd"), np.uint8)
+    return np.ascontiguousarray(data.reshape(size, length).T).view(dtype).ravel()
 
 
-def _add(total: np.ndarray, place: int, packed: bytes, least: int) -> None:
+def _packed(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts above 0 and the gaps between them, for each range of slots with any; most counts are 0."""
+    rows = []
+    for place, slots in enumerate(counts.reshape(-1, min(counts.shape[1], SLOTS_PER_ROW))):
+        used = np.flatnonzero(slots)
+        if len(used):
+            gaps = (np.diff(used, prepend=-1) - 1).astype(np.uint16)
+            rows.append((place, len(used), _zipped(gaps), _zipped(slots[used])))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int32(), pa.int32(), pa.binary(), pa.binary()])],
+        ["place", "used", "gaps", "counts"])
+
+
+def _add(total: np.ndarray, place: int, used: int, gaps: bytes, counts: bytes, least: int) -> None:
     """Add packed counts to their range of ``total``; no count goes beyond ``least``."""
-    ranges = total.reshape(-1, min(total.shape[1], SLOTS_PER_ROW))
-    counts = np.frombuffer(pa.decompress(packed, ranges[0].nbytes, "zstd"), total.dtype)
-    ranges[place] = np.minimum(ranges[place] + counts, least)
+    slots = total.reshape(-1, min(total.shape[1], SLOTS_PER_ROW))[place]
+    at = np.cumsum(_unzipped(gaps, np.uint16, used) + np.int64(1)) - 1
+    slots[at] = np.minimum(slots[at] + _unzipped(counts, total.dtype, used), least)
 
 
 def reached_slots(texts: DataFrame, slots: int, least: int, shards: int) -> np.ndarray:
@@ -149,23 +173,69 @@ def reached_slots(texts: DataFrame, slots: int, least: int, shards: int) -> np.n
         def merge(batches):
             counts = np.zeros((LONGEST, slots), small)
             for batch in batches:
-                for place, packed in zip(*(column.to_pylist() for column in batch.columns)):
-                    _add(counts, place, packed, least)
+                for row in zip(*(column.to_pylist() for column in batch.columns)):
+                    _add(counts, *row, least)
             yield from _packed(counts)
 
-        schema = "place int, counts binary"
-        for place, packed in (texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == scan % shards).mapInArrow(count, schema)
+        schema = "place int, used int, gaps binary, counts binary"
+        for row in (texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == scan % shards).mapInArrow(count, schema)
                               .repartition(MERGE_TASKS).mapInArrow(merge, schema).toLocalIterator()):
-            _add(total, place, packed, least)
+            _add(total, *row, least)
         new = (total >= least) & (reached == NEVER)
         reached = np.where(new, np.uint8(scan), reached)
         if new[:-1].any():  # the longest phrases make no others active
             last = scan
-        seen.unpersist()
+        seen.destroy()  # else its file stays on the driver's disk
         scan += 1
     return reached
 
 
+def _summed(tables: Iterable[pa.Table], most: float = np.inf) -> Iterator[pa.Table]:
+    """Add up the counts of equal phrases. A table is given out as soon as it has ``most`` of them."""
+    held, size, new = [], 0, 0
+    for table in tables:
+        held.append(table)
+        new += len(table)
+        if new > max(BATCH, size):
+            held = [_sum(held)]
+            size, new = len(held[0]), 0
+            if size >= most:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _sum(held)
+
+
+def _sum(tables: list[pa.Table]) -> pa.Table:
+    keys = [name for name in tables[0].column_names if name != "count"]
+    return (pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+            .select([*keys, "count_sum"]).rename_columns([*keys, "count"]))
+
+
+def _packed_phrases(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A row for each group and language, with its phrases in order and their counts, both compressed."""
+    table = table.sort_by([(name, "ascending") for name in ("part", "lang", "phrase")]).combine_chunks()
+    lang = table["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    changes = np.flatnonzero(np.diff(table["part"].to_numpy()) | np.diff(lang)) + 1
+    rows = []
+    for begin, end in pairwise([0, *changes.tolist(), len(table)]):
+        # No phrase has a line feed, as pieces end there.
+        spelled = b"\n".join(table["phrase"].slice(begin, end - begin).to_pylist())
+        rows.append((table["part"][begin].as_py(), table["lang"][begin].as_py(), end - begin, len(spelled),
+                     pa.compress(spelled, "zstd", asbytes=True), _zipped(table["count"].to_numpy()[begin:end])))
+    kinds = [pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                     ["part", "lang", "phrases", "size", "spelled", "counts"])
+
+
+def _unpacked_phrases(packed: pa.Table) -> Iterator[pa.Table]:
+    for batch in packed.select(["lang", "phrases", "size", "spelled", "counts"]).to_batches():
+        for lang, phrases, size, spelled, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            phrase = pa.decompress(spelled, size, "zstd", asbytes=True).split(b"\n")
+            yield pa.table({"lang": pa.repeat(lang, phrases), "phrase": pa.array(phrase, pa.binary()),
+                            "count": _unzipped(counts, np.int64, phrases)})
+
+
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:
     """Count the phrases of 1 to 5 words that occur at least ``least`` times in a language.
 
@@ -181,31 +251,41 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
     slots = min(MOST_SLOTS, (size // (2 * least) // SLOTS_PER_ROW + 1) * SLOTS_PER_ROW)
     seen = spark.sparkContext.broadcast(reached_slots(texts, slots, least, shards))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = max(LEAST_GROUPS, size // BYTES_PER_GROUP)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             languages = batch.column(0).dictionary_encode()
             names = languages.dictionary.cast(pa.string())
             for part in words.slices(_in_pieces(batch.column(1))):
                 of = np.repeat(languages.indices.to_numpy()[part.first:part.first + part.texts], np.diff(part.bounds))
-                yield _rows(names, 0, pa.array([""] * len(names)), np.bincount(of, minlength=len(names)))
+                yield _rows(np.zeros(len(names)), names, pa.array([b""] * len(names), pa.binary()), np.bincount(of, minlength=len(names)))
                 for found in _phrases(languages, part, seen.value):
                     some = np.flatnonzero(seen.value[found.length - 1, found.slot] < NEVER)
-                    _, first, counts = np.unique(found.code[some], return_index=True, return_counts=True)
+                    code, first, counts = np.unique(found.code[some], return_index=True, return_counts=True)
                     for begin in range(0, len(first), BATCH):
                         start = found.start[some[first[begin:begin + BATCH]]]
-                        yield _rows(names.take(pa.array(of[start])), found.length, _spelled(part, start, found.length),
-                                    counts[begin:begin + BATCH])
+                        yield _rows(code[begin:begin + BATCH] % np.uint64(groups), names.take(pa.array(of[start])),
+                                    _spelled(part, start, found.length), counts[begin:begin + BATCH])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _summed(spell(batches), MOST_HELD):
+            yield from _packed_phrases(table)
+
+    def merge(packed: pa.Table) -> pa.Table:
+        return next(_summed(_unpacked_phrases(packed)))
 
-    (texts.mapInArrow(count, "lang string, words int, phrase string, count long")
-     .groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    (texts.mapInArrow(count, "part int, lang string, phrases int, size long, spelled binary, counts binary")
+     .groupBy("part").applyInArrow(merge, "lang string, phrase binary, count long")
+     .withColumn("phrase", F.col("phrase").cast("string"))
+     .withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
      .where((F.col("count") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/counts"))
-    return spark.read.parquet(f"{folder}/counts")
+    seen.destroy()
+    return spark.read.parquet(f"{folder}/counts").select("lang", "words", "phrase", "count")
 
 
-def _rows(language: pa.Array, length: int, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [language, pa.array(np.full(len(counts), length, np.int32)), phrase, pa.array(counts.astype(np.int64))],
-        ["lang", "words", "phrase", "count"])
+def _rows(part: np.ndarray, language: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.Table:
+    return pa.table({"part": part.astype(np.int32), "lang": language, "phrase": phrase, "count": counts.astype(np.int64)})
 
 
 def _without_first(phrase: Column, taken: Column) -> Column:

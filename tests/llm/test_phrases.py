@@ -1,7 +1,9 @@
+import os
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gridtally.llm import phrases
@@ -66,6 +68,34 @@ def test_shared_slots_change_nothing(spark, monkeypatch, slots):
     assert found == {key: count for key, count in every_phrase(rows)[0].items() if count >= 30}
 
 
+def test_scans_leave_no_files_on_the_driver(spark):
+    """Every scan sends its slots to all executors; that file must not stay until the session ends."""
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    phrases.phrase_counts(spark.createDataFrame(corpus(), SCHEMA), 30)
+    assert set(os.listdir(folder)) <= before
+
+
+@pytest.mark.parametrize("most", [1, 10 ** 9])
+def test_phrases_are_sent_in_few_bytes(monkeypatch, most):
+    monkeypatch.setattr(phrases, "BATCH", 500)
+    rng = random.Random(3)
+    rows = [(rng.randrange(2), rng.choice(["de", "en"]), f"phrase number {rng.randrange(3000)}".encode(), rng.choice([1, 2, 70000]))
+            for _ in range(20000)]
+    tables = [pa.table(dict(zip(["part", "lang", "phrase", "count"], zip(*rows[i:i + 300])))) for i in range(0, len(rows), 300)]
+    packed = [batch for table in phrases._summed(tables, most) for batch in phrases._packed_phrases(table)]
+    assert (len(packed) > 1) == (most == 1)
+    found = Counter()
+    for table in phrases._unpacked_phrases(pa.Table.from_batches(packed)):
+        for row in table.to_pylist():
+            found[row["lang"], row["phrase"]] += row["count"]
+    wanted = Counter()
+    for _, lang, phrase, count in rows:
+        wanted[lang, phrase] += count
+    assert found == wanted
+    assert sum(batch.nbytes for batch in packed) < sum(len(phrase) for _, _, phrase, _ in rows) / 4
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     """Checks the arithmetic of the score alone, for counts that no test could write out."""
     a, n, l, r = 9_876_543_210_987, 98_765_432_109_876_543, 12_345_678_901_234, 98_765_432_109_871
