@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Steps between two looks at whether all is done. Most tables of links need no more.
+STEPS = 2
+
+
+def _closer(links: DataFrame) -> DataFrame:
+    """Link larger neighbours of every node to its smallest neighbour, then smaller ones."""
+    of_node = Window.partitionBy("a")
+    both = (links.select(F.explode(F.array_distinct(F.array(
+                F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).alias("link"))
+            .select("link.*").repartition("a").distinct())
+    large = (both.withColumn("least", F.least("a", F.min("b").over(of_node))).where("b >= a")
+             .select(F.col("b").alias("a"), F.col("least").alias("b")).repartition("a").distinct())
+    return (large.withColumn("least", F.min("b").over(of_node))
+            .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (a, b: long) to the smallest node it is linked to.
 
-    Returns node, component. Alternates two steps until nothing changes: larger
-    neighbours of a node are linked to its smallest neighbour, then smaller ones
-    are. Every round keeps at most one row per link.
+    Returns node, component. Links are moved closer to the smallest node of their
+    component until each node has one link, to a node that has none to smaller ones.
+    No step makes more links than there were.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    before = None
+    # Tasks drop their own repeats before anything is sent twice, once for each end.
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
-        both = links.where("a <> b").select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = (both.join(least, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        links = (small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(least.select("a", F.col("least").alias("b")))
-                 .where("a <> b").distinct().checkpoint())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        for _ in range(STEPS):
+            links = _closer(links)
+        links = links.checkpoint()
+        # The end of a link must lead to itself alone, its start to that end alone.
+        leads = (links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), "b"))).alias("lead"))
+                 .select("lead.*").groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("most")))
+        if not leads.agg(F.max(F.col("component") < F.col("most"))).first()[0]:
+            return leads.select("node", "component")

@@ -8,8 +8,8 @@ are grouped. Groups are then compared on their full sets.
 
 A large group is never compared as a whole. It is dealt over blocks, and its most
 central texts, which most others resemble, are added to every block. Texts that are
-still apart from the largest class are then added to every block in turn, until each
-of them has been compared with the whole group.
+still apart from the largest class are then compared with the whole group, block by
+block.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm import words
@@ -35,9 +35,12 @@ BANDS, ROWS = 21, 6
 BITS = 4
 # Texts of one bucket that are compared by their signatures. Larger buckets are groups as they are.
 BUCKET_TEXTS = 1024
-# Texts of one group compared in full in one task, and texts added to each of its blocks.
+# Texts of one group compared in full in one task, and central texts added to each of its blocks.
 BLOCK_TEXTS = 256
-CENTRES, MOST_ADDED = 32, 1024
+CENTRES = 32
+# Texts that are still apart from the largest class meet the whole group: in blocks of so many,
+# and about so many of each group at once, which bounds how often its texts are sent.
+MOST_ADDED, TURN_TEXTS = 1024, 8192
 
 _FACTORS = np.random.default_rng(11).integers(0, 2 ** 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _LOW = np.uint64(0x1111111111111111)
@@ -131,7 +134,7 @@ def _groups(sets: DataFrame, similarity: float) -> DataFrame:
     # Small buckets are handed to Python many at a time.
     bundles = max(1, placed.count() // 20_000)
     links = (members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(bundles)).alias("bundle"))
-             .applyInPandas(_alike(least_likeness(similarity)), "a long, b long").unionByName(whole).distinct())
+             .applyInPandas(_alike(least_likeness(similarity)), "a long, b long").unionByName(whole))
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     return groups.join(sizes, "component").join(central, "node")
@@ -164,40 +167,55 @@ def _confirmed(similarity: float):
     return compare
 
 
+def _linked(placed: DataFrame, similarity: float, bundles: int) -> DataFrame:
+    """Links (a, b) within each block of each group. Small groups are handed to Python many at a time."""
+    task = F.when(F.col("size") > BLOCK_TEXTS, F.xxhash64("component", "block")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles)))
+    return (placed.select("node", "component", "block", "text", task.alias("task"))
+            .groupBy("task").applyInPandas(_confirmed(similarity), "a long, b long"))
+
+
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
 def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     """Classes of similar texts: node, class. ``texts`` has node, component, size, central and text."""
     blocks = F.ceil(F.col("size") / BLOCK_TEXTS)
-    own, large = texts, texts.where(blocks > 1)
+    large = texts.where(blocks > 1)
     # The best of each slice of a group, so that no task ranks a whole group.
-    added = (large.groupBy("component", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("slice"))
-             .agg(F.max_by("node", F.struct("central", "node")).alias("node")).select("node").checkpoint())
-    compared, classes = added, None
-    bundles = max(1, texts.count() // 2_000)
+    compared = (large.groupBy("component", F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("slice"))
+                .agg(F.max_by("node", F.struct("central", "node")).alias("node")).select("node"))
+    own = texts.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    everywhere = large.join(compared, "node", "left_semi").withColumn("block", _every(blocks))
+    found = _linked(own.unionByName(everywhere), similarity, max(1, texts.count() // 2_000))
+    classes = connected_components(found).withColumnRenamed("component", "class")
+    turn = 0
     while True:
-        everywhere = (large.join(added, "node", "left_semi")
-                      .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
-        own = own.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        task = F.when(F.col("size") > BLOCK_TEXTS, F.xxhash64("component", "block")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles)))
-        found = (own.unionByName(everywhere).select("node", "component", "block", "text", task.alias("task"))
-                 .groupBy("task").applyInPandas(_confirmed(similarity), "a long, b long"))
-        if classes is not None:  # what is linked already counts as one short link per text
-            found = found.unionByName(classes.where("node <> class").select(F.col("node").alias("a"), F.col("class").alias("b")))
-        classes = connected_components(found).withColumnRenamed("component", "class").checkpoint()
-        if added.isEmpty():
-            return classes
-        # Of a large group, all but the largest class must have met every text of the group.
-        of = (large.select("node", "component").join(classes, "node", "left")
-              .withColumn("class", F.coalesce("class", "node")))
-        largest = (of.groupBy("component", "class").agg(F.count("*").alias("texts"))
+        # Two texts of a group have met, or share a class, once all that have not met the whole group share one.
+        rest = (large.select("node", "component").join(compared, "node", "left_anti").join(classes, "node", "left")
+                .withColumn("class", F.coalesce("class", "node")))
+        largest = (rest.groupBy("component", "class").agg(F.count("*").alias("texts"))
                    .groupBy("component").agg(F.max_by("class", F.struct("texts", "class")).alias("class")))
-        apart = of.join(largest, ["component", "class"], "left_anti").join(compared, "node", "left_anti")
-        added = (apart.groupBy("component", F.pmod(F.xxhash64("node"), F.lit(MOST_ADDED)).alias("slice"))
-                 .agg(F.min("node").alias("node")).select("node").checkpoint())
-        if added.isEmpty():
+        apart = rest.join(largest, ["component", "class"], "left_anti").select("node", "component").checkpoint()
+        counts = apart.groupBy("component").agg(F.count("*").alias("apart"))
+        most = counts.agg(F.max("apart")).first()[0]
+        if most is None:
+            return classes
+        # Blocks of these texts meet blocks of the whole group, each pair in a task of its own.
+        turns = F.ceil(F.col("apart") / TURN_TEXTS)
+        counts = counts.select("component", turns.alias("turns"), F.ceil(F.col("apart") / turns / MOST_ADDED).alias("rows"))
+        added = (apart.join(counts, "component").where(F.pmod(F.xxhash64("node", F.lit(turn)), F.col("turns")) == 0).select("node"))
+        group = large.join(counts, "component").withColumn("columns", F.ceil(F.col("size") / MOST_ADDED))
+        row, column = F.pmod(F.xxhash64("node", F.lit(-1)), F.col("rows")), F.pmod(F.xxhash64("node"), F.col("columns"))
+        placed = (group.withColumn("row", _every(F.col("rows"))).withColumn("column", column)
+                  .unionByName(group.join(added, "node", "left_semi").withColumn("row", row).withColumn("column", _every(F.col("columns")))))
+        found = _linked(placed.withColumn("block", F.col("row") * F.col("columns") + F.col("column")), similarity, 1)
+        # What is linked already counts as one short link per text.
+        known = classes.where("node <> class").select(F.col("node").alias("a"), F.col("class").alias("b"))
+        classes = connected_components(found.unionByName(known)).withColumnRenamed("component", "class")
+        if most <= TURN_TEXTS:
             return classes
-        compared = compared.unionByName(added)
-        # Fewer, larger blocks, since each of them gets all the texts that are added.
-        own, blocks = large, F.ceil(F.col("size") / MOST_ADDED)
+        compared, turn = compared.unionByName(added), turn + 1
 
 
 def mark_near_copies(documents: DataFrame, similarity: float = 0.85) -> DataFrame:

@@ -89,3 +89,38 @@ def test_large_buckets_lose_no_pair(spark, monkeypatch):
                                  "node long, bands array<long>, signature binary")
     component = {r.node: r.component for r in near_copies._groups(sets, 0.85).collect()}
     assert all(component.get(i, i) == component.get(i + 1, i + 1) for i in range(0, 40, 2))
+
+
+def pairs_apart(spark, pairs, seed=6):
+    """One group of invented texts: each is like one other text, and too far from the rest."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    common = [word() for _ in range(100)]
+    rows = []
+    for i in range(pairs):
+        one = list(common)
+        for at in rng.sample(range(99), 8):
+            one[at] = word()
+        rows += [(2 * i, 0, 2 * pairs, 1, " ".join(one)), (2 * i + 1, 0, 2 * pairs, 1, " ".join(one[:-1] + [word()]))]
+    rng.shuffle(rows)
+    return spark.createDataFrame(rows, "node long, component long, size long, central long, text string")
+
+
+def test_texts_apart_from_the_largest_class_meet_their_group_at_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_copies, "CENTRES", 4)
+    monkeypatch.setattr(near_copies, "MOST_ADDED", 32)
+    looks, components = [], near_copies.connected_components
+    monkeypatch.setattr(near_copies, "connected_components", lambda links: looks.append(1) or components(links))
+    found = near_copies._classes(pairs_apart(spark, 60), 0.85)
+    assert {r["node"]: r["class"] for r in found.collect()} == {i: i - i % 2 for i in range(120)}
+    assert len(looks) == 2
+
+
+def test_a_group_with_many_texts_apart_takes_turns(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_copies, "CENTRES", 4)
+    monkeypatch.setattr(near_copies, "MOST_ADDED", 16)
+    monkeypatch.setattr(near_copies, "TURN_TEXTS", 40)
+    found = near_copies._classes(pairs_apart(spark, 50), 0.85)
+    assert {r["node"]: r["class"] for r in found.collect()} == {i: i - i % 2 for i in range(100)}
